@@ -90,3 +90,11 @@ def exact_quantiles(
             for i, p in enumerate(probs)
         ],
     )
+
+
+def average_ranks(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:
+    """Add ``out``: the 1-based rank of ``value`` in ascending order, tied values sharing their mean rank."""
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    below = cumulative_sums(counts, [], value, ["_c"], inclusive=False, buckets=buckets)
+    ranks = below.select(value, (F.col("cum__c") + (F.col("_c") + 1) / 2.0).alias(out))
+    return df.join(ranks, value, "inner")

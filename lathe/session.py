@@ -68,3 +68,4 @@ def workspace(spark: SparkSession, name: str, fresh: bool = True) -> str:
         path = os.path.join(path, uuid.uuid4().hex[:12])
     return path
 
+

@@ -80,19 +80,13 @@ def json_batches(df: DataFrame, by: Sequence[str], order: str, columns: Sequence
 NPY_MAGIC = b"\x93NUMPY"
 
 
-def _npy_bytes(values: np.ndarray) -> bytes:
-    """A version 1.0 .npy file holding a 1-D little-endian float32 array."""
-    header = "{'descr': '<f4', 'fortran_order': False, 'shape': (%d,), }" % len(values)
-    pad = 64 - (len(NPY_MAGIC) + 4 + len(header) + 1) % 64
+def npy_float32(values) -> bytes:
+    """A version 1.0 .npy file holding a 1-D little-endian float32 array (C order)."""
+    arr = np.asarray(values, dtype="<f4")
+    header = "{'descr': '<f4', 'fortran_order': False, 'shape': (%d,), }" % len(arr)
+    pad = 64 - (6 + 4 + len(header) + 1) % 64
     header_bytes = (header + " " * pad + "\n").encode("latin1")
-    return NPY_MAGIC + b"\x01\x00" + len(header_bytes).to_bytes(2, "little") + header_bytes + values.astype("<f4").tobytes()
-
-
-def _npy_values(blob: bytes) -> np.ndarray:
-    """Decode a .npy file without pickle support."""
-    import io
-
-    return np.load(io.BytesIO(blob), allow_pickle=False)
+    return b"\x93NUMPY\x01\x00" + len(header_bytes).to_bytes(2, "little") + header_bytes + arr.tobytes()
 
 
 def encode_npy(df: DataFrame, column: str, out: str = "npy") -> DataFrame:
@@ -101,27 +95,30 @@ def encode_npy(df: DataFrame, column: str, out: str = "npy") -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            pdf[out] = [None if v is None else _npy_bytes(np.asarray(v, dtype="<f4")) for v in pdf[column]]
+            pdf[out] = [None if v is None else npy_float32(v) for v in pdf[column]]
             yield pdf
 
     return df.mapInPandas(encode, schema)
 
 
 def npy_roundtrip_equal(df: DataFrame, column: str, blob: str, out: str = "roundtrip_equal") -> DataFrame:
-    """Add ``out``: whether decoding ``blob`` gives ``column``'s values bit for bit."""
+    """Add ``out``: whether decoding ``blob`` (without pickle) gives ``column``'s values bit for bit."""
     schema = df.select("*", F.lit(True).alias(out)).schema
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import io
+
         for pdf in batches:
             flags = []
             for v, b in zip(pdf[column], pdf[blob]):
                 if v is None or b is None:
                     flags.append(v is None and b is None)
                     continue
-                got = _npy_values(bytes(b))
+                raw = bytes(b)
+                got = np.load(io.BytesIO(raw), allow_pickle=False)
                 want = np.asarray(v, dtype="<f4")
-                flags.append(bool(bytes(b).startswith(NPY_MAGIC) and got.dtype == np.dtype("<f4")
-                                  and got.tobytes() == want.tobytes()))
+                flags.append(bool(raw.startswith(b"\x93NUMPY") and got.dtype == np.dtype("<f4")
+                                  and got.shape == want.shape and got.tobytes() == want.tobytes()))
             pdf[out] = flags
             yield pdf
 
