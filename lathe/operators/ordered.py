@@ -35,11 +35,13 @@ def cumulative_sums(
     descending: bool = False,
     inclusive: bool = True,
     buckets: int = 64,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``cum_<value>`` = sum of ``value`` over rows of the same group up to this row.
 
     Rows are expected to be unique per (group, order value), for example one
-    row per distinct score.  With ``descending`` the running order starts at
+    row per distinct score, unless ``tiebreak`` columns make the order total
+    (ties on the order value always share a bucket).  With ``descending`` the running order starts at
     the largest value.  With ``inclusive`` false the row's own value is left
     out of its total.
     """
@@ -56,7 +58,9 @@ def cumulative_sums(
     )
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     end = 0 if inclusive else -1
-    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(order, *tiebreak).rowsBetween(
+        Window.unboundedPreceding, end
+    )
     joined = bucketed.join(offsets, [*group_cols, "_bucket"], "inner")
     return joined.select(
         *df.columns,
