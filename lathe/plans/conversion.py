@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.functions.scalar import flag_equals, flag_in, threshold
-from lathe.models.tabular import TabularModel, fit_tabular
+from lathe.models.search import Continuous, Integer, rank_trials, run_trials, sample_trials
+from lathe.models.tabular import TabularModel, assemble, fit_tabular, prepare_tabular
 from lathe.operators import evaluate
 from lathe.operators.prepare import split_weighted
 from lathe.session import workspace
@@ -166,3 +169,56 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return True
     except Exception:
         return False
+
+
+# The boosted-tree search space.  MLlib's trees have no minimum child Hessian
+# weight or L1 leaf penalty, so those two are drawn but refused (recorded null).
+TREE_SPACE = [
+    Continuous("eta", 0.0, 1.0),
+    Continuous("min_child_weight", 1.0, 10.0),
+    Continuous("alpha", 0.0, 2.0),
+    Integer("max_depth", 1, 10),
+]
+REFUSED = {"min_child_weight", "alpha"}
+
+
+def conversion_tuning(spark: SparkSession, sf_dir: str, n_trials: int = 20, parallelism: int = 3) -> DataFrame:
+    """Random search of 20 boosted-tree trials (3 at a time) maximising validation AUC.
+
+    Features are fitted once on the training split and cached; each trial
+    fits 100 rounds on them and is scored by the exact AUC on the validation
+    split.  The trial table and the winning model are written.
+    """
+    prepared = prepare_contacts(read_table(spark, sf_dir, "prospects")).persist()
+    base = prepare_tabular(prepared.filter(F.col("split") == "train"), LABEL, NUMERIC_FEATURES, STRING_FEATURES)
+    train = assemble(base, prepared.filter(F.col("split") == "train")).persist()
+    valid = assemble(base, prepared.filter(F.col("split") == "validation"), keep=["contact_id"]).persist()
+    candidates = [r.asDict() for r in sample_trials(spark, TREE_SPACE, n_trials, seed=SPLIT_SEED).collect()]
+    fitted: dict[int, object] = {}
+
+    def run(trial: dict) -> float | None:
+        if not 0.0 < trial["eta"] <= 1.0:
+            return None
+        est = GBTClassifier(maxIter=100, maxDepth=int(trial["max_depth"]), stepSize=float(trial["eta"]),
+                            subsamplingRate=0.8, seed=42, featureSubsetStrategy="all", labelCol=LABEL)
+        model = est.fit(train)
+        fitted[trial["trial_id"]] = model
+        scored = model.transform(valid).select(LABEL, vector_to_array("probability")[1].alias("score"))
+        return evaluate.auc(scored, LABEL, "score").first()["auc"]
+
+    results = run_trials(candidates, run, parallelism)
+    for r in results:
+        for name in REFUSED:
+            r[name] = None
+    table = rank_trials(spark, results, [("eta", "double"), ("min_child_weight", "double"), ("alpha", "double"),
+                                         ("max_depth", "int")], maximise=True)
+    run_dir = workspace(spark, "conversion_tuning")
+    table.write.mode("overwrite").parquet(os.path.join(run_dir, "trials"))
+    best = table.filter("is_best").first()
+    if best is not None:
+        base.pipeline = PipelineModel(stages=[*base.pipeline.stages, fitted[best["trial_id"]]])
+        base.save(os.path.join(run_dir, "best_model"))
+    for frame in (train, valid, prepared):
+        frame.unpersist()
+    return spark.read.parquet(os.path.join(run_dir, "trials")).select(
+        "trial_id", "eta", "min_child_weight", "alpha", "max_depth", "objective", "rank", "is_best")

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.functions.keys import unit_hash
+from lathe.models.search import Categorical, Continuous, rank_trials, run_trials, sample_trials
+from lathe.models.splines import fit_splines
 from lathe.operators import evaluate
 from lathe.operators.neighbors import knn, vote
 from lathe.operators.ordered import exact_quantiles
+from lathe.operators.prepare import fit_dummies, split_exact
 from lathe.operators.regression import fit_groups
 from lathe.session import workspace
 from lathe.sources.tables import read_table
@@ -49,8 +52,8 @@ def gcv_criterion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def complete_specimens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    df = read_table(spark, sf_dir, "specimens")
     """Specimens with all four measures present."""
+    df = read_table(spark, sf_dir, "specimens")
     complete = F.col(TARGET).isNotNull()
     for m in MEASURES:
         complete = complete & F.col(m).isNotNull()
@@ -97,3 +100,43 @@ def specimen_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
     return queries.select("specimen_id", "species").join(
         voted.withColumnRenamed("query_key", "specimen_id"), "specimen_id", "left"
     ).select("specimen_id", "species", "predicted", F.col("votes").cast("int"))
+
+
+SPLINE_SPACE = [Continuous("thresh", 0.001, 0.01), Categorical("prune", (True, False))]
+
+
+def spline_tuning(spark: SparkSession, sf_dir: str, n_trials: int = 9, parallelism: int = 3) -> DataFrame:
+    """Tune nine degree-2 adaptive spline regressions of sepal_length; predict the holdout with the best.
+
+    Rows with a missing measure are dropped; species becomes one 0/1 column
+    per level (levels from the training split).  Exactly floor(0.7 n) rows
+    with the smallest ``u(42, specimen_id)`` train; the rest are the holdout.
+    Each trial fits on 80% of the training rows and is judged by the MSE on
+    the other 20%; the best setting is refitted on all training rows.  The
+    trial table and the best model are written.
+    """
+    df = split_exact(complete_specimens(spark, sf_dir), "specimen_id", 0.7, seed=42).persist()
+    train = df.filter(F.col("split") == "train")
+    encoder = fit_dummies(train, ["species"])
+    frame = encoder.transform(df).persist()
+    variables = [*MEASURES, *encoder.output_columns()]
+    fit_part = frame.filter((F.col("split") == "train") & (unit_hash(43, F.col("specimen_id")) < 0.8))
+    check_part = frame.filter((F.col("split") == "train") & (unit_hash(43, F.col("specimen_id")) >= 0.8))
+    candidates = [r.asDict() for r in sample_trials(spark, SPLINE_SPACE, n_trials, seed=42).collect()]
+
+    def run(trial: dict) -> float:
+        model = fit_splines(fit_part, TARGET, variables, float(trial["thresh"]), bool(trial["prune"]))
+        err = check_part.select(F.avg(F.pow(F.col(TARGET) - model.predict(), 2))).first()[0]
+        return float(err)
+
+    results = run_trials(candidates, run, parallelism)
+    table = rank_trials(spark, results, [("thresh", "double"), ("prune", "boolean")], maximise=False)
+    run_dir = workspace(spark, "spline_tuning")
+    table.write.mode("overwrite").parquet(os.path.join(run_dir, "trials"))
+    best = table.filter("is_best").first()
+    model = fit_splines(frame.filter(F.col("split") == "train"), TARGET, variables, float(best["thresh"]),
+                        bool(best["prune"]))
+    spark.createDataFrame([(model.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(run_dir, "best_model"))
+    holdout = frame.filter(F.col("split") == "other")
+    return holdout.select("specimen_id", TARGET, model.predict().alias("prediction"))
