@@ -24,3 +24,8 @@ def threshold(score: Column | str, cut: float = 0.5) -> Column:
     """1 when the score is at least ``cut`` (the cut is inclusive), else 0."""
     s = F.col(score) if isinstance(score, str) else score
     return (s >= F.lit(cut)).cast("int")
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` as a double; null when the denominator is 0 or null."""
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -15,11 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_COUNTS = ("n", "pos", "pp", "tp", "tn", "fp", "fn")
-
+from lathe.functions.scalar import ratio
 
-def _div(a: Column, b: Column) -> Column:
-    return F.try_divide(a.cast("double"), b.cast("double"))
+_COUNTS = ("n", "pos", "pp", "tp", "tn", "fp", "fn")
 
 
 def _counts(label: Column, pred: Column | None) -> list[Column]:
@@ -62,7 +60,7 @@ def _against_rest(counts: DataFrame, key: str, names: Sequence[str]) -> DataFram
 
 def label_distribution_measures(n_d: Column, pos_d: Column, n_a: Column, pos_a: Column) -> list[Column]:
     """Class imbalance, label difference and divergences between the two label distributions."""
-    q_d, q_a = _div(pos_d, n_d), _div(pos_a, n_a)
+    q_d, q_a = ratio(pos_d, n_d), ratio(pos_a, n_a)
     pa = [q_a, 1 - q_a]
     pd_ = [q_d, 1 - q_d]
     positive = (q_d > 0) & (q_d < 1) & (q_a > 0) & (q_a < 1)
@@ -74,7 +72,7 @@ def label_distribution_measures(n_d: Column, pos_d: Column, n_a: Column, pos_a:
     )
     gap = F.abs(q_a - q_d)
     return [
-        _div(n_a - n_d, n_a + n_d).alias("class_imbalance"),
+        ratio(n_a - n_d, n_a + n_d).alias("class_imbalance"),
         (q_a - q_d).alias("label_difference"),
         kl.alias("kl"),
         js.alias("js"),
@@ -101,12 +99,12 @@ def prediction_measures(s: str) -> dict[str, Column]:
         return F.col(f"{x}_{s}")
 
     return {
-        "q": _div(c("pp"), c("n")),
-        "acc": _div(c("tp") + c("tn"), c("n")),
-        "recall": _div(c("tp"), c("tp") + c("fn")),
-        "precision": _div(c("tp"), c("tp") + c("fp")),
-        "rr": _div(c("tn"), c("tn") + c("fn")),
-        "te": _div(c("fn"), c("fp")),
+        "q": ratio(c("pp"), c("n")),
+        "acc": ratio(c("tp") + c("tn"), c("n")),
+        "recall": ratio(c("tp"), c("tp") + c("fn")),
+        "precision": ratio(c("tp"), c("tp") + c("fp")),
+        "rr": ratio(c("tn"), c("tn") + c("fn")),
+        "te": ratio(c("fn"), c("fp")),
     }
 
 
@@ -119,7 +117,7 @@ def prediction_bias(df: DataFrame, label: Column, pred: Column, facet: str) -> D
         "level",
         F.col("n_d").cast("bigint").alias("n_d"), F.col("n_a").cast("bigint").alias("n_a"),
         (a["q"] - d["q"]).alias("dppl"),
-        _div(d["q"], a["q"]).alias("di"),
+        ratio(d["q"], a["q"]).alias("di"),
         (a["acc"] - d["acc"]).alias("ad"),
         (a["recall"] - d["recall"]).alias("rd"),
         (a["precision"] - d["precision"]).alias("dar"),

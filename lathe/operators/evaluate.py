@@ -13,11 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lathe.operators.ordered import cumulative_sums
-
+from lathe.functions.scalar import ratio
 
-def _div(a: Column, b: Column) -> Column:
-    return F.try_divide(a.cast("double"), b.cast("double"))
+from lathe.operators.ordered import cumulative_sums
 
 
 def confusion_matrix(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
@@ -66,8 +64,8 @@ def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buc
         F.col(score).cast("double").alias("threshold"),
         F.col("cum_pos").cast("bigint").alias("tp"),
         F.col("cum_neg").cast("bigint").alias("fp"),
-        _div(F.col("cum_pos"), F.when(F.col("_P") > 0, F.col("_P"))).alias("tpr"),
-        _div(F.col("cum_neg"), F.when(F.col("_N") > 0, F.col("_N"))).alias("fpr"),
+        ratio(F.col("cum_pos"), F.when(F.col("_P") > 0, F.col("_P"))).alias("tpr"),
+        ratio(F.col("cum_neg"), F.when(F.col("_N") > 0, F.col("_N"))).alias("fpr"),
     )
 
 
@@ -107,7 +105,7 @@ def binary_counts(df: DataFrame, label: str, pred: str, by: Sequence[str] = (),
 
 
 def f1(precision: Column, recall: Column) -> Column:
-    return _div(2 * precision * recall, precision + recall)
+    return ratio(2 * precision * recall, precision + recall)
 
 
 def classification_report(
@@ -123,8 +121,8 @@ def classification_report(
     y = F.col(label)
     ll = -(y * F.ln(p) + (1 - y) * F.ln(1 - p))
     c = binary_counts(df, label, pred, by, [F.sum(ll).alias("_ll")])
-    prec1, rec1 = _div(F.col("tp"), F.col("tp") + F.col("fp")), _div(F.col("tp"), F.col("tp") + F.col("fn"))
-    prec0, rec0 = _div(F.col("tn"), F.col("tn") + F.col("fn")), _div(F.col("tn"), F.col("tn") + F.col("fp"))
+    prec1, rec1 = ratio(F.col("tp"), F.col("tp") + F.col("fp")), ratio(F.col("tp"), F.col("tp") + F.col("fn"))
+    prec0, rec0 = ratio(F.col("tn"), F.col("tn") + F.col("fn")), ratio(F.col("tn"), F.col("tn") + F.col("fp"))
     s1, s0 = F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")
     per = c.select(
         *by, "n", "_ll", "tp", "tn",
@@ -135,7 +133,7 @@ def classification_report(
 
     def weighted(a: str, b: str) -> Column:
         # Support-weighted mean of a per-class value; null if either needed value is null.
-        return _div(F.col("s0") * F.col(a) + F.col("s1") * F.col(b), F.col("n"))
+        return ratio(F.col("s0") * F.col(a) + F.col("s1") * F.col(b), F.col("n"))
 
     rows = F.array(
         F.struct(F.lit(0).alias("class"), F.col("s0").alias("support"), F.col("p0").alias("precision"),
@@ -148,8 +146,8 @@ def classification_report(
     )
     return per.select(
         *by, F.inline(rows),
-        _div(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"),
-        _div(F.col("_ll"), F.col("n")).alias("log_loss"),
+        ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"),
+        ratio(F.col("_ll"), F.col("n")).alias("log_loss"),
     ).select(
         *by, F.col("class").cast("int"), F.col("support").cast("bigint"), "precision", "recall", "f1",
         "accuracy", "log_loss",

@@ -105,7 +105,7 @@ def train_conversion(spark: SparkSession, sf_dir: str) -> tuple[TabularModel, Da
     path = model_path(spark, sf_dir)
     model.save(path)
     for split in ("train", "validation"):
-        rows = model.features(prepared.filter(F.col("split") == split))
+        rows = model.encoder.transform(prepared.filter(F.col("split") == split))
         write_training_csv(rows, os.path.join(run, "channels", split), LABEL, model.feature_names())
     for split in ("validation", "test"):
         for name, table in evaluation_tables(score_split(model, prepared, split)).items():

@@ -7,6 +7,8 @@ then a single aggregate over it, grouped by endpoint (and model version).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from lathe.functions.scalar import threshold
 from lathe.operators import bias, evaluate
 from lathe.operators.labels import final_labels, first_labels
 from lathe.operators.ordered import exact_quantiles
+from lathe.session import workspace
 from lathe.sources.capture import decode_capture, response_score
+from lathe.sources.codecs import read_jsonl, write_jsonl
 from lathe.sources.tables import read_table
 
 
@@ -138,3 +142,11 @@ def payload_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.octet_length(body).cast("int").alias("n_bytes"),
         (F.decode(body, "UTF-8") == F.col("request_body")).alias("roundtrip_equal"),
     )
+
+
+def jsonl_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Label events written as JSON Lines, then read back with the table's own schema."""
+    labels = read_table(spark, sf_dir, "label_events")
+    path = os.path.join(workspace(spark, "jsonl_export"), "label_events")
+    write_jsonl(labels, path)
+    return read_jsonl(spark, path, labels.schema)
