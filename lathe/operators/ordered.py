@@ -18,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lathe.session import materialize
+
 
 def range_splits(df: DataFrame, column: str, buckets: int, relative_error: float = 1e-3) -> list[float]:
     """Strictly increasing split points that cut ``column`` into about ``buckets`` ranges."""
@@ -46,6 +48,7 @@ def cumulative_sums(
     out of its total.
     """
     group_cols = list(group_cols)
+    df = materialize(df)
     splits = range_splits(df, order_col, buckets)
     bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep").transform(df)
     if descending:
@@ -81,11 +84,12 @@ def exact_quantiles(
     by = list(by)
     counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
     running = cumulative_sums(counts, by, value, ["_c"], buckets=buckets)
+    # The last running count of a group is its size; read it from the materialised counts.
     if by:
-        totals = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
+        totals = running.groupBy(*by).agg(F.max("cum__c").alias("_n"))
         ranked = running.join(totals, by, "inner")
     else:
-        total = counts.agg(F.sum("_c")).first()[0] or 0
+        total = running.agg(F.max("cum__c")).first()[0] or 0
         ranked = running.withColumn("_n", F.lit(total))
     return ranked.groupBy(*by).agg(
         F.first("_n").cast("bigint").alias("n"),

@@ -56,10 +56,15 @@ def prepare_contacts(prospects: DataFrame) -> DataFrame:
     return split_weighted(df, "contact_id", SPLIT_WEIGHTS, SPLIT_NAMES, SPLIT_SEED)
 
 
+# Smallest leaf of the boosted trees: MLlib's stand-in for a minimum child weight,
+# which keeps 100 rounds of depth-5 trees from fitting single contacts.
+MIN_LEAF_ROWS = 20
+
+
 def _gbt() -> GBTClassifier:
     # 100 rounds of depth-5 trees, learning rate 0.2, 80% row sampling per round.
     return GBTClassifier(maxIter=100, maxDepth=5, stepSize=0.2, subsamplingRate=0.8, seed=42,
-                         featureSubsetStrategy="all", maxBins=32)
+                         featureSubsetStrategy="all", maxBins=32, minInstancesPerNode=MIN_LEAF_ROWS)
 
 
 def fit_conversion_model(prepared: DataFrame, estimator, standardize: bool = False) -> TabularModel:
@@ -133,8 +138,8 @@ def linear_learner(spark: SparkSession, sf_dir: str) -> DataFrame:
 def factorization_machine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Factorisation machine (bias, linear terms, 8 factors per feature); the scored test split."""
     prepared = prepare_contacts(read_table(spark, sf_dir, "prospects")).persist()
-    fm = FMClassifier(factorSize=8, fitIntercept=True, fitLinear=True, regParam=0.01, stepSize=0.05,
-                      maxIter=200, miniBatchFraction=1.0, seed=42, solver="adamW")
+    fm = FMClassifier(factorSize=8, fitIntercept=True, fitLinear=True, regParam=0.01, stepSize=0.01,
+                      maxIter=100, miniBatchFraction=1.0, seed=42, solver="adamW")
     model = fit_conversion_model(prepared, fm, standardize=True)
     model.save(os.path.join(workspace(spark, "factorization_machine"), "model"))
     return score_split(model, prepared, "test")
@@ -200,7 +205,8 @@ def conversion_tuning(spark: SparkSession, sf_dir: str, n_trials: int = 20, para
         if not 0.0 < trial["eta"] <= 1.0:
             return None
         est = GBTClassifier(maxIter=100, maxDepth=int(trial["max_depth"]), stepSize=float(trial["eta"]),
-                            subsamplingRate=0.8, seed=42, featureSubsetStrategy="all", labelCol=LABEL)
+                            subsamplingRate=0.8, seed=42, featureSubsetStrategy="all", labelCol=LABEL,
+                            minInstancesPerNode=MIN_LEAF_ROWS)
         model = est.fit(train)
         fitted[trial["trial_id"]] = model
         scored = model.transform(valid).select(LABEL, vector_to_array("probability")[1].alias("score"))

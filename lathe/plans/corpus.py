@@ -24,6 +24,7 @@ from lathe.sources.vectors import format_vector_lines
 
 MIN_COUNT = 5
 MAX_VOCABULARY = 2_000_000
+TOKENS_PER_PARTITION = 4_000_000
 
 
 def tokens(text: str = "text") -> F.Column:
@@ -112,7 +113,7 @@ def topic_model(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 42) -
 
 
 def word_vector_training(spark: SparkSession, sf_dir: str, dims: int = 100, window: int = 5, epochs: int = 5,
-                         seed: int = 42) -> DataFrame:
+                         learning_rate: float = 0.05, seed: int = 42) -> DataFrame:
     """Skip-gram vectors (100 dims, window 5, words with 5+ occurrences, 5 epochs) for every kept word.
 
     Writes the vectors as a text file (word then components), the evaluation
@@ -120,10 +121,13 @@ def word_vector_training(spark: SparkSession, sf_dir: str, dims: int = 100, wind
     projection of the 400 most frequent words.
     """
     lines = read_table(spark, sf_dir, "text_lines").select(tokens().alias("tokens"))
-    longest = lines.agg(F.max(F.size("tokens"))).first()[0] or 1
+    size = lines.agg(F.max(F.size("tokens")).alias("longest"), F.sum(F.size("tokens")).alias("total")).first()
+    # MLlib averages the partitions' models after every epoch, which blurs vectors
+    # trained on little text; give each partition a few million tokens at least.
+    parts = int(min(spark.sparkContext.defaultParallelism * 4, max(1, (size["total"] or 0) // TOKENS_PER_PARTITION)))
     w2v = Word2Vec(vectorSize=dims, windowSize=window, minCount=MIN_COUNT, maxIter=epochs, seed=seed,
-                   inputCol="tokens", numPartitions=max(1, spark.sparkContext.defaultParallelism),
-                   maxSentenceLength=max(1000, int(longest)))
+                   stepSize=learning_rate, inputCol="tokens", numPartitions=parts,
+                   maxSentenceLength=max(1000, int(size["longest"] or 1)))
     model = w2v.fit(lines)
     vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector")).persist()
     run = workspace(spark, "word_vector_training")

@@ -70,3 +70,14 @@ def workspace(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return path
 
 
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and return a frame that reads it back.
+
+    Used where a plan is consumed several times (a sketch pass and two
+    branches of a join): the upstream work runs once, lineage is cut, and a
+    lost executor re-reads shared storage instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
