@@ -32,7 +32,18 @@ def predictions(invocations: DataFrame, extra: list[str] | None = None) -> DataF
     cols = ["event_id", "endpoint", "model_version", "inference_id", "event_ts", *(extra or [])]
     ok = invocations.filter((F.col("status_code") == 200) & F.col("inference_id").isNotNull())
     scored = ok.select(*cols, response_score(F.col("status_code"), F.col("response_body")).alias("score"))
-    return distinct_events(scored.filter(F.col("score").isNotNull()))
+    return by_request(scored.filter(F.col("score").isNotNull()))
+
+
+def by_request(events: DataFrame) -> DataFrame:
+    """Distinct events hash-partitioned by request id.
+
+    Copies of an event share its request id, so de-duplicating on
+    (inference_id, event_id) inside that partitioning needs no shuffle of its
+    own, and the later join with labels on inference_id reuses it: one
+    exchange of the capture rows instead of two.
+    """
+    return events.repartition("inference_id").dropDuplicates(["inference_id", "event_id"])
 
 
 def scored_traffic(invocations: DataFrame, label_events: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -77,7 +88,7 @@ def prediction_bias_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def label_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per request day: labelled share, share labelled within 72 hours, median delay and corrections."""
-    inv = distinct_events(
+    inv = by_request(
         read_table(spark, sf_dir, "invocations")
         .filter(F.col("inference_id").isNotNull())
         .select("event_id", "inference_id", "event_ts")
