@@ -66,7 +66,7 @@ def endpoint_traffic_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decoded_good_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Batch form of the ingest: distinct events whose request decoded cleanly."""
-    inv = read_table(spark, sf_dir, "invocations").dropDuplicates(["event_id"])
+    inv = read_table(spark, sf_dir, "invocations", spread=True).dropDuplicates(["event_id"])
     return good_events(decode_capture(inv))
 
 

@@ -127,7 +127,7 @@ def conversion_model_training(spark: SparkSession, sf_dir: str) -> DataFrame:
 def linear_learner(spark: SparkSession, sf_dir: str) -> DataFrame:
     """L2-regularised logistic regression on standardised features; the scored test split."""
     prepared = prepare_contacts(read_table(spark, sf_dir, "prospects")).persist()
-    lr = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=200, tol=1e-10, standardization=False)
+    lr = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=200, tol=1e-6, standardization=False)
     model = fit_conversion_model(prepared, lr, standardize=True)
     run = workspace(spark, "linear_learner")
     model.coefficients(spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(run, "coefficients"))

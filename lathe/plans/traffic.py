@@ -80,7 +80,7 @@ def traffic_classification_report(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def prediction_bias_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Post-training bias of captured predictions for each requester job level against the rest."""
-    inv = read_table(spark, sf_dir, "invocations")
+    inv = read_table(spark, sf_dir, "invocations", spread=True)
     decoded = decode_capture(inv).filter(F.col("bad_reason").isNull()).select("event_id", "job")
     scored = scored_traffic(inv, read_table(spark, sf_dir, "label_events")).join(decoded, "event_id", "inner")
     return bias.prediction_bias(scored.filter(F.col("job").isNotNull()), F.col("label"), F.col("pred"), "job")

@@ -7,11 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet`` as a DataFrame (lazy; Catalyst prunes columns)."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """``<folder>/<name>.parquet`` as a DataFrame (lazy; Catalyst prunes columns and pushes filters).
 
-
-def table_schema(spark: SparkSession, folder: str, name: str):
-    """The stored schema of a table, read from the Parquet footer only."""
-    return read_table(spark, folder, name).schema
+    With ``spread``, a table stored as fewer splits than the session has cores
+    (a small file with one row group) is spread over all cores, so per-row
+    work before the first shuffle is not left to one task.  Large tables
+    already have more splits than cores and are read as they are.
+    """
+    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

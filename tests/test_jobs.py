@@ -171,3 +171,33 @@ def test_conversion_tuning_records_every_trial(spark):
     trials = conversion.conversion_tuning(spark, SMALL, n_trials=4, parallelism=2).collect()
     assert len(trials) == 4 and sum(r.is_best for r in trials) == 1
     assert all(0 < r.eta <= 1 and 1 <= r.max_depth <= 10 for r in trials)
+
+
+def test_score_drift_matches_pandas(spark):
+    import pandas as pd
+
+    from lathe.plans.drift import score_drift
+    from lathe.plans.traffic import predictions
+
+    got = {(r.endpoint, r.day): (r.n, r.gap) for r in score_drift(spark, SMALL).collect()}
+    p = predictions(spark.read.parquet(os.path.join(SMALL, "invocations.parquet"))).select(
+        "endpoint", F.to_date("event_ts").alias("day"), "score").toPandas()
+    for endpoint, g in p.groupby("endpoint"):
+        first = g["day"].min()
+        base = g[g["day"] < first + pd.Timedelta(days=7)]["score"].sort_values().to_numpy()
+        points = [base[int(np.ceil(k / 10 * len(base) - 1e-9)) - 1] for k in range(1, 10)]
+        bshare = [np.mean(base <= e) for e in points]
+        for day, d in g.groupby("day"):
+            s = d["score"].to_numpy()
+            gap = max(abs(np.mean(s <= e) - b) for e, b in zip(points, bshare))
+            n, want = got[(endpoint, day)]
+            assert n == len(s) and want == pytest.approx(gap)
+
+
+def test_linear_attributions_rank_every_feature(spark):
+    from lathe.plans.explain import linear_attributions
+
+    rows = linear_attributions(spark, SMALL).collect()
+    assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+    ordered = sorted(rows, key=lambda r: r["rank"])
+    assert all(a.mean_abs_attribution >= b.mean_abs_attribution for a, b in zip(ordered, ordered[1:]))
