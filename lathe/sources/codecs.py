@@ -17,17 +17,44 @@ from pyspark.sql import functions as F
 
 from lathe.functions.keys import col
 
-CSV_OPTIONS = {"escape": '"', "quote": '"', "emptyValue": '""', "nullValue": ""}
+# Whitespace is data: keep leading and trailing blanks on both sides of the codec.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def encode_csv(columns: Sequence[str]) -> Column:
     """One CSV line per row: fixed column order, nulls empty, quotes doubled where needed."""
-    return F.to_csv(F.struct(*[col(c) for c in columns]), {"escape": '"', "quote": '"', "emptyValue": '""'})
+    return F.to_csv(F.struct(*[col(c) for c in columns]), {"escape": '"', "quote": '"', "emptyValue": '""', **KEEP_BLANKS})
+
+
+_EMPTY_MARK = "\u0001"
 
 
 def decode_csv(line: Column, schema: str) -> Column:
-    """A struct parsed from a CSV line with the given DDL schema (empty field = null, "" = empty)."""
-    return F.from_csv(line, schema, {"escape": '"', "quote": '"', "emptyValue": "", "mode": "PERMISSIVE"})
+    """A struct parsed from a CSV line with the given DDL schema (empty field = null, "" = empty string).
+
+    Spark's CSV parser reads a quoted empty field as null too, so such fields
+    are marked before parsing and turned back into empty strings after.
+    """
+    marked = F.regexp_replace(line, '(^|,)""(?=,|$)', "$1\"" + _EMPTY_MARK + '"')
+    parsed = F.from_csv(marked, schema, {"escape": '"', "quote": '"', "mode": "PERMISSIVE", **KEEP_BLANKS})
+    names = [f.strip().split(" ")[0].strip("`") for f in _split_ddl(schema)]
+    return F.struct(*[
+        F.when(parsed[n].cast("string") == F.lit(_EMPTY_MARK), F.lit("")).otherwise(parsed[n]).alias(n)
+        if _is_string(schema, n) else parsed[n].alias(n)
+        for n in names
+    ])
+
+
+def _split_ddl(schema: str) -> list[str]:
+    return [part for part in schema.split(",") if part.strip()]
+
+
+def _is_string(schema: str, name: str) -> bool:
+    for part in _split_ddl(schema):
+        tokens = part.strip().split()
+        if tokens and tokens[0].strip("`") == name:
+            return tokens[-1].lower() == "string"
+    return False
 
 
 def encode_libsvm(df: DataFrame, label: str, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
