@@ -18,10 +18,19 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lathe") -> SparkSession:
-    """A session with the settings the library assumes: UTC, AQE and Arrow."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lathe",
+                  **conf: str) -> SparkSession:
+    """A session with the settings the library assumes: UTC, AQE and Arrow.
+
+    Extra settings are passed as keyword arguments with dots written as
+    underscores after the ``spark_`` prefix is dropped, for example
+    ``build_session(checkpoint_dir="/shared/ckpt")`` sets ``spark.checkpoint.dir``.
+    """
+    builder = SparkSession.builder
+    for key, value in conf.items():
+        builder = builder.config("spark." + key.replace("_", "."), value)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

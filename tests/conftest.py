@@ -19,10 +19,10 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="lathe-tests")
+    # Tests run in local mode, where no shared checkpoint folder is configured.
+    session = build_session("local[4]", shuffle_partitions=8, app="lathe-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="lathe-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lathe-tests-"))
     yield session
     session.stop()
 
