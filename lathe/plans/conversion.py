@@ -228,3 +228,49 @@ def conversion_tuning(spark: SparkSession, sf_dir: str, n_trials: int = 20, para
         frame.unpersist()
     return spark.read.parquet(os.path.join(run_dir, "trials")).select(
         "trial_id", "eta", "min_child_weight", "alpha", "max_depth", "objective", "rank", "is_best")
+
+
+def infer_task(df: DataFrame, target: str) -> str:
+    """``binary`` for a target with two levels, ``multiclass`` for a few more, else ``regression``."""
+    levels = df.select(target).distinct().limit(21).count()
+    kind = dict(df.dtypes)[target]
+    if levels <= 2:
+        return "binary"
+    return "multiclass" if kind == "string" or levels <= 20 else "regression"
+
+
+def conversion_leaderboard(spark: SparkSession, sf_dir: str, parallelism: int = 3) -> DataFrame:
+    """Automatic model choice for conversion: candidates ranked by validation AUC, with test AUC.
+
+    The task is inferred from the target; each candidate (preprocessing and
+    learner) is fitted on the training split, in parallel threads over the
+    same cached input, and scored on the validation and test splits.
+    """
+    prospects = read_table(spark, sf_dir, "prospects")
+    task = infer_task(distinct_contacts(prospects), "y")
+    prepared = prepare_contacts(prospects).persist()
+    candidates = [
+        {"trial_id": 1, "candidate": "logistic_standardized",
+         "make": lambda: (LogisticRegression(regParam=0.01, maxIter=200, tol=1e-6, standardization=False), True)},
+        {"trial_id": 2, "candidate": "boosted_trees",
+         "make": lambda: (_gbt(), False)},
+        {"trial_id": 3, "candidate": "factorization_machine",
+         "make": lambda: (FMClassifier(factorSize=8, regParam=0.01, stepSize=0.01, maxIter=100, seed=42), True)},
+    ]
+    test_auc: dict[int, float] = {}
+
+    def run(trial: dict) -> float:
+        estimator, standardize = trial["make"]()
+        model = fit_conversion_model(prepared, estimator, standardize)
+        test_auc[trial["trial_id"]] = evaluate.auc(score_split(model, prepared, "test"), LABEL, "score").first()["auc"]
+        return evaluate.auc(score_split(model, prepared, "validation"), LABEL, "score").first()["auc"]
+
+    results = run_trials(candidates, run, parallelism)
+    for r in results:
+        r["test_auc"] = test_auc.get(r["trial_id"])
+        r["task"] = task
+    table = rank_trials(spark, results, [("candidate", "string"), ("task", "string"), ("test_auc", "double")],
+                        maximise=True)
+    prepared.unpersist()
+    return table.select("candidate", "task", F.col("objective").alias("validation_auc"), "test_auc", "rank",
+                        "is_best", "status")

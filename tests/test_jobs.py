@@ -201,3 +201,20 @@ def test_linear_attributions_rank_every_feature(spark):
     assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
     ordered = sorted(rows, key=lambda r: r["rank"])
     assert all(a.mean_abs_attribution >= b.mean_abs_attribution for a, b in zip(ordered, ordered[1:]))
+
+
+def test_caller_address_anomaly_covers_every_pair(spark):
+    from lathe.plans.anomaly import caller_address_anomaly
+
+    out = caller_address_anomaly(spark, SMALL)
+    inv = spark.read.parquet(os.path.join(SMALL, "invocations.parquet")).dropDuplicates(["event_id"])
+    want = inv.groupBy("caller_id", "source_ip").count()
+    assert out.count() == want.count()
+    assert out.filter(F.isnan("score") | F.col("score").isNull()).count() == 0
+
+
+def test_leaderboard_has_one_winner(spark):
+    rows = conversion.conversion_leaderboard(spark, SMALL).collect()
+    assert len(rows) == 3 and sum(r.is_best for r in rows) == 1 and {r.task for r in rows} == {"binary"}
+    best = [r for r in rows if r.is_best][0]
+    assert best.validation_auc == max(r.validation_auc for r in rows if r.validation_auc is not None)
