@@ -218,3 +218,12 @@ def test_leaderboard_has_one_winner(spark):
     assert len(rows) == 3 and sum(r.is_best for r in rows) == 1 and {r.task for r in rows} == {"binary"}
     best = [r for r in rows if r.is_best][0]
     assert best.validation_auc == max(r.validation_auc for r in rows if r.validation_auc is not None)
+
+
+def test_attribution_monitoring_ndcg_range(spark):
+    from lathe.plans.explain import attribution_monitoring
+
+    rows = attribution_monitoring(spark, SMALL).collect()
+    assert rows and all(0 < r.ndcg <= 1 + 1e-9 for r in rows)
+    days = capture.decoded_good_events(spark, SMALL).select(F.to_date("event_ts")).distinct().count()
+    assert len(rows) == days
