@@ -7,6 +7,7 @@ frequent word never gathers its occurrences in one task.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.ml.clustering import LDA
@@ -84,11 +85,11 @@ def vocabulary(spark: SparkSession, lines: DataFrame, min_count: int) -> list[st
     return [r["word"] for r in kept.orderBy(F.col("n").desc(), F.col("word")).collect()]
 
 
-def topic_model(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 42) -> DataFrame:
-    """12-topic LDA over lines with at least one vocabulary word: each line's topic mixture and top topic.
+def fit_topics(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 42, top_n: int = 10):
+    """LDA over lines with at least one vocabulary word (5+ occurrences).
 
-    The vocabulary is every word with at least 5 occurrences.  The top 10
-    words of each topic are written as a table.
+    Returns the model, the lines as count vectors, and each topic's top words
+    with their weights (``k`` x ``top_n`` pairs, small enough for the driver).
     """
     lines = read_table(spark, sf_dir, "text_lines")
     vocab = vocabulary(spark, lines, MIN_COUNT)
@@ -98,12 +99,21 @@ def topic_model(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 42) -
     lda = LDA(k=k, seed=seed, maxIter=50, optimizer="online", subsamplingRate=0.5, featuresCol="counts",
               topicDistributionCol="mix", learningOffset=64.0, optimizeDocConcentration=True)
     model = lda.fit(docs)
-    topics = model.describeTopics(10)
-    words = spark.createDataFrame([(i, w) for i, w in enumerate(vocab)], "term int, word string")
-    table = topics.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t")).select(
-        "topic", (F.col("pos") + 1).alias("rank"), F.col("t.termIndices").alias("term"), F.col("t.termWeights").alias("weight"))
-    table.join(F.broadcast(words), "term").select("topic", "rank", "word", "weight").write.mode("overwrite").parquet(
-        os.path.join(workspace(spark, "topic_model"), "topic_words"))
+    top = [[(vocab[i], float(w)) for i, w in zip(r.termIndices, r.termWeights)]
+           for r in model.describeTopics(top_n).orderBy("topic").collect()]
+    return model, docs, top
+
+
+def topic_model(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 42) -> DataFrame:
+    """12-topic LDA over lines with at least one vocabulary word: each line's topic mixture and top topic.
+
+    The vocabulary is every word with at least 5 occurrences.  The top 10
+    words of each topic are written as a table.
+    """
+    model, docs, top = fit_topics(spark, sf_dir, k, seed)
+    rows = [(t, r + 1, w, weight) for t, words in enumerate(top) for r, (w, weight) in enumerate(words)]
+    spark.createDataFrame(rows, "topic int, rank int, word string, weight double").coalesce(1).write.mode(
+        "overwrite").parquet(os.path.join(workspace(spark, "topic_model"), "topic_words"))
     mix = vector_to_array("mix")
     total = F.aggregate(mix, F.lit(0.0), lambda a, x: a + x)
     normalized = F.transform(mix, lambda x: x / total)
@@ -112,6 +122,45 @@ def topic_model(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 42) -
                          (F.array_position("topic_mix", F.array_max("topic_mix")) - 1).cast("int").alias("top_topic"))
 
 
+def topic_coherence(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 42) -> DataFrame:
+    """Top 10 words of each topic and the topic's NPMI coherence over the corpus lines.
+
+    Probabilities are shares of lines containing a word (or both words of a
+    pair).  Each line is reduced to the set of top words it contains, and only
+    the fixed list of top-word pairs of each topic is checked against it, so
+    the work per line is bounded by the model, not by the line.  A pair that
+    never co-occurs counts -1.
+    """
+    _, _, top = fit_topics(spark, sf_dir, k, seed)
+    words = sorted({w for ws in top for w, _ in ws})
+    pairs = sorted({(a, b) for ws in top for i, (a, _) in enumerate(ws) for b, _ in ws[i + 1:]})
+    pairs = sorted({(min(a, b), max(a, b)) for a, b in pairs})
+    lines = read_table(spark, sf_dir, "text_lines").select(tokens().alias("t"))
+    present = lines.select(F.array_intersect(F.array_distinct("t"), F.array(*[F.lit(w) for w in words])).alias("p"))
+    pair_lit = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    both = F.filter(pair_lit, lambda q: F.array_contains("p", q["a"]) & F.array_contains("p", q["b"]))
+    n_lines = lines.count()
+    single = {r.w: r.n for r in present.select(F.explode("p").alias("w")).groupBy("w").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    joint = {(r.a, r.b): r.n for r in present.select(F.explode(both).alias("q")).groupBy("q.a", "q.b").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    rows = []
+    for t, ws in enumerate(top):
+        scores = []
+        for i, (a, _) in enumerate(ws):
+            for b, _ in ws[i + 1:]:
+                key = (min(a, b), max(a, b))
+                n_ab = joint.get(key, 0)
+                if n_ab == 0:
+                    scores.append(-1.0)
+                    continue
+                p_ab = n_ab / n_lines
+                p_a, p_b = single[a] / n_lines, single[b] / n_lines
+                scores.append(1.0 if p_ab == 1.0 else math.log(p_ab / (p_a * p_b)) / -math.log(p_ab))
+        rows.append((t, [w for w, _ in ws], float(sum(scores) / len(scores)) if scores else None))
+    return spark.createDataFrame(rows, "topic int, top_words array<string>, npmi double")
+
+
 def word_vector_training(spark: SparkSession, sf_dir: str, dims: int = 100, window: int = 5, epochs: int = 5,
                          learning_rate: float = 0.05, seed: int = 42) -> DataFrame:
     """Skip-gram vectors (100 dims, window 5, words with 5+ occurrences, 5 epochs) for every kept word.

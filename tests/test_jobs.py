@@ -227,3 +227,20 @@ def test_attribution_monitoring_ndcg_range(spark):
     assert rows and all(0 < r.ndcg <= 1 + 1e-9 for r in rows)
     days = capture.decoded_good_events(spark, SMALL).select(F.to_date("event_ts")).distinct().count()
     assert len(rows) == days
+
+
+def test_topic_coherence_matches_line_counts(spark):
+    lines = [set(t for t in (r.text or "").split() if t)
+             for r in spark.read.parquet(os.path.join(SMALL, "text_lines.parquet")).collect()]
+    n = len(lines)
+    for row in corpus.topic_coherence(spark, SMALL).collect()[:2]:
+        ws, scores = row.top_words, []
+        for i, a in enumerate(ws):
+            for b in ws[i + 1:]:
+                nab = sum(1 for s in lines if a in s and b in s)
+                if nab == 0:
+                    scores.append(-1.0)
+                    continue
+                pa, pb, pab = (sum(1 for s in lines if a in s) / n, sum(1 for s in lines if b in s) / n, nab / n)
+                scores.append(1.0 if pab == 1 else math.log(pab / (pa * pb)) / -math.log(pab))
+        assert row.npmi == pytest.approx(sum(scores) / len(scores))
