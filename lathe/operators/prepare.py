@@ -117,15 +117,20 @@ def split_weighted(
     return df.withColumn(out, expr)
 
 
-def split_exact(df: DataFrame, key: str, fraction: float, seed: int = 42, out: str = "split", buckets: int = 1024) -> DataFrame:
+def split_exact(df: DataFrame, key: str, fraction: float, seed: int = 42, out: str = "split",
+                buckets: int | None = None, rows_per_bucket: int = 200_000) -> DataFrame:
     """Exactly ``floor(n * fraction)`` rows (smallest ``u(seed, key)``, ties by key) are ``train``.
 
     ``u`` is uniform, so equal-width buckets of it are balanced: rows are
     counted per bucket (a table of ``buckets`` numbers read by the driver),
     the bucket holding the boundary is found from the running counts, and only
     that bucket is ranked with a window.  Every other row is decided by its
-    bucket alone.
+    bucket alone.  Without a fixed ``buckets``, their number grows with the
+    row count (about ``rows_per_bucket`` rows each, between 1,024 and 2**20),
+    so the one ranked bucket stays small at any scale.
     """
+    if buckets is None:
+        buckets = int(min(1 << 20, max(1024, math.ceil(df.count() / rows_per_bucket))))
     h = df.withColumn("_u", unit_hash(seed, col(key))).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
     counts = dict(h.groupBy("_b").count().collect())
     n = sum(counts.values())
