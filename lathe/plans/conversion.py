@@ -166,7 +166,6 @@ def batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("contact_id", "score", "pred")
 
 
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path).limit(1).collect()
