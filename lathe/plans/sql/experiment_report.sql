@@ -6,7 +6,7 @@
 ),
 last AS (
     SELECT job_name AS training_job_name, metric, value AS last FROM (
-        SELECT *, row_number() OVER (PARTITION BY job_name, metric ORDER BY ts DESC, pos DESC) AS rn FROM metrics
+        SELECT *, row_number() OVER (PARTITION BY job_name, metric ORDER BY ts DESC, pos DESC, value DESC) AS rn FROM metrics
     ) WHERE rn = 1
 ),
 kv AS (

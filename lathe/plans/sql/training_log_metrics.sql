@@ -7,7 +7,7 @@ agg AS (
 ),
 last AS (
     SELECT job_name, metric, window_start, value AS last_value FROM (
-        SELECT *, row_number() OVER (PARTITION BY job_name, metric, window_start ORDER BY ts DESC, pos DESC) AS rn FROM b
+        SELECT *, row_number() OVER (PARTITION BY job_name, metric, window_start ORDER BY ts DESC, pos DESC, value DESC) AS rn FROM b
     ) WHERE rn = 1
 )
 SELECT agg.job_name, agg.metric, agg.window_start, CAST(n_values AS BIGINT) AS n_values, mean_value, last_value,

@@ -94,7 +94,9 @@ def log_metrics(logs: DataFrame) -> DataFrame:
 
 
 def _last(value: str = "value") -> Column:
-    return F.max_by(F.col(value), F.struct(F.col("ts"), F.col("match")))
+    """The value at the latest ts, then the later match in its message; equal times on
+    different lines fall to the larger value, so the choice never depends on row order."""
+    return F.max_by(F.col(value), F.struct(F.col("ts"), F.col("match"), F.col(value)))
 
 
 def training_log_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:

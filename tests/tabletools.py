@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
@@ -35,9 +35,17 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    # Coarse rounding for ordering only, so that two engines' last-digit
+    # differences never reorder rows; values are compared with a tolerance.
+    if isinstance(v, float):
+        return (False, repr(round(v, 4) + 0.0))
+    return (v is None, repr(v))
+
+
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
 
 
 def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-6) -> None:
@@ -47,6 +55,6 @@ def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-6) -> None:
         assert len(x) == len(y)
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
+                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), (x, y)
             else:
                 assert u == v, (x, y)
