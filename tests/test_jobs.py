@@ -244,3 +244,16 @@ def test_topic_coherence_matches_line_counts(spark):
                 pa, pb, pab = (sum(1 for s in lines if a in s) / n, sum(1 for s in lines if b in s) / n, nab / n)
                 scores.append(1.0 if pab == 1 else math.log(pab / (pa * pb)) / -math.log(pab))
         assert row.npmi == pytest.approx(sum(scores) / len(scores))
+
+
+def test_traffic_anomaly_hours_rank_every_hour(spark):
+    from lathe.plans.anomaly import traffic_anomaly_hours
+
+    rows = traffic_anomaly_hours(spark, SMALL, trees=10, sample_size=64).collect()
+    per = {}
+    for r in rows:
+        per.setdefault(r.endpoint, []).append((r["rank"], r.anomaly_score))
+    for ranks in per.values():
+        ordered = sorted(ranks)
+        assert [k for k, _ in ordered] == list(range(1, len(ordered) + 1))
+        assert all(a >= b for (_, a), (_, b) in zip(ordered, ordered[1:]))

@@ -218,3 +218,16 @@ def test_knn_is_exact(spark):
         [(1, "x", 1.0), (1, "y", 0.5), (1, "x", 2.0), (1, "y", 2.5)], "query_key long, neighbor_lab string, distance double"),
         "neighbor_lab").first()
     assert (voted.predicted, voted.votes) == ("x", 2)
+
+
+def test_cut_forest_ranks_planted_outlier_first(spark):
+    from lathe.models.forest import fit_cut_forest, score_cut_forest
+
+    rng = np.random.default_rng(4)
+    pts = rng.normal(size=(400, 3))
+    rows = [(i, *map(float, p)) for i, p in enumerate(pts)] + [(999, 7.0, -7.0, 7.0)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double")
+    forest = fit_cut_forest(df, "id", ["a", "b", "c"], trees=40, sample_size=64)
+    scored = score_cut_forest(df, forest, ["a", "b", "c"], sample_size=64)
+    top = scored.orderBy(F.col("anomaly_score").desc()).first()
+    assert top.id == 999 and 0 < top.anomaly_score <= 1
