@@ -115,13 +115,25 @@ def label_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def distinct_callers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per endpoint and day: rows, and HyperLogLog++ counts of distinct callers and source addresses."""
+def distinct_callers_approx(spark: SparkSession, sf_dir: str, sketch_rsd: float | None = None) -> DataFrame:
+    """Per endpoint and day: rows, and counts of distinct callers and source addresses.
+
+    By default the distinct counts are exact: Spark plans them as a partial
+    de-duplication of (endpoint, day, value) before one shuffle, which stays
+    cheap because callers and addresses repeat heavily.  With ``sketch_rsd``
+    HyperLogLog++ sketches of that relative error are used instead; their
+    error on small groups (a handful of callers a day) can exceed 5%.
+    """
     inv = read_table(spark, sf_dir, "invocations")
+    if sketch_rsd is None:
+        callers, addresses = F.count_distinct("caller_id"), F.count_distinct("source_ip")
+    else:
+        callers = F.approx_count_distinct("caller_id", sketch_rsd)
+        addresses = F.approx_count_distinct("source_ip", sketch_rsd)
     return inv.groupBy("endpoint", F.to_date("event_ts").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct("caller_id", 0.01).cast("bigint").alias("callers"),
-        F.approx_count_distinct("source_ip", 0.01).cast("bigint").alias("addresses"),
+        callers.cast("bigint").alias("callers"),
+        addresses.cast("bigint").alias("addresses"),
     )
 
 
