@@ -67,3 +67,13 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], slo
     )
     inside = Window.partitionBy(*keys, "_slot").orderBy("_hash", *order)
     return joined.select(*df.columns, (F.col("_start") + F.row_number().over(inside) - 1).alias("_position"))
+
+
+def bounded_sample(labelled: DataFrame, label: str, key: str, most: int, seed: int = 1) -> DataFrame:
+    """At most ``most`` rows of each value of ``label``, chosen by a seeded hash of ``key``.
+
+    Give it narrow rows: it sorts by the hash inside each task and sends at
+    most ``most`` rows of a label on, so a common label gathers nowhere.
+    """
+    order = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), key), key)
+    return labelled.filter(F.col(label).isNotNull()).withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= most).drop("_n")

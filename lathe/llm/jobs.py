@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import fertility, mixing, packing, simhash, tokens
+from lathe.llm import fertility, language, mixing, packing, quality_net, simhash, tokens
 from lathe.sources.tables import read_table
 
 
@@ -47,3 +47,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-copies that it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; ``held_out`` marks the others."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    content = language.dictionaries(docs.filter(~held_out))
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language.classify(F.col("text"), content).alias("_found")).select(
+        "doc_id", "held_out", "_found.*")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document between 0 and 1, learned from four fifths of the labels; ``held_out`` marks the others."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    net = quality_net.fit(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality_net.score(F.col("text"), net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
