@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import fertility, language, mixing, packing, quality_net, simhash, tokens
+from lathe.llm import (
+    fertility, host_trust, language, learned_index, mixing, packing, pii, quality_net, secret_scan, simhash, spans, tokens,
+)
 from lathe.sources.tables import read_table
 
 
@@ -65,3 +67,32 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     net = quality_net.fit(docs, labels.filter(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality_net.score(F.col("text"), net).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the three general kinds, a digest of their spans, and all spans."""
+    found = secret_scan.scan(read_table(spark, folder, "documents").select("doc_id", "text"))
+    general = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secret_scan.BASE), F.sha2(spans.written(general), 256).alias("base_sha256"), spans.written(F.col("secrets")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the fixed formats' spans, and all spans."""
+    found = pii.find_personal_data(read_table(spark, folder, "documents"))
+    counts = [F.size(k).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    fixed = F.concat(*pii.KINDS)
+    return found.select("doc_id", *counts, F.sha2(spans.written(fixed), 256).alias("base_sha256"), spans.written(F.concat(fixed, "more")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    return learned_index.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rule or by the links of its host."""
+    return host_trust.judge(read_table(spark, folder, "pages")).select("page_id", "host", "path", "rule", "verdict")
