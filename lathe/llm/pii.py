@@ -76,13 +76,13 @@ def proposals(text: Column, known: Column) -> Column:
 
 
 def features(proposed: DataFrame) -> DataFrame:
-    """Format and context of each proposal, as numbers."""
-    value = F.col("value")
+    """Format and context of each proposal, as numbers; a plus sign is not looked at, as that alone gives known phones away."""
+    value = F.ltrim(F.col("value"), F.lit("+"))
     count = lambda pattern: F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
     columns = {
         "_length": F.least(F.length(value), F.lit(100)), "_digits": F.least(F.length(digits(value)), F.lit(100)), "_letters": F.least(count("[A-Za-z]"), F.lit(100)),
         "_at": count("@"), "_dots": F.least(count(r"\."), F.lit(20)), "_blanks": F.least(count(r"\s"), F.lit(20)), "_dashes": F.least(count("-"), F.lit(20)),
-        "_brackets": count("[()]"), "_plus": value.startswith("+"), "_groups": F.least(F.size(F.split(value, "[^0-9A-Za-z]+")), F.lit(20)),
+        "_brackets": count("[()]"), "_groups": F.least(F.size(F.split(value, "[^0-9A-Za-z]+")), F.lit(20)),
         "_longest": F.array_max(F.transform(F.split(value, "[^0-9]+"), lambda g: F.least(F.length(g), F.lit(50)))),
         "_hint_before": F.col("before").rlike(HINTS), "_hint_after": F.col("after").rlike(HINTS),
         "_sign_before": F.col("before").rlike(r"[=:#$/_\"'-]\s?$"), "_digit_near": F.col("before").rlike(r"[0-9]\s?$") | F.col("after").rlike(r"^\s?[0-9]"),
