@@ -27,15 +27,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def once_per_worker(name: str, make: Callable[[], Any]) -> Any:
-    """The object ``make`` builds, kept for the life of this Python worker process.
+    """The object ``make`` builds, kept in this Python worker process until another name is asked for.
 
     Functions of this library travel to the workers by value, so their module
-    globals are new in every task; vocabularies and caches are kept here instead.
+    globals are new in every task; a vocabulary and its cache are kept here instead.
     """
     kept = sys.modules.setdefault("_lathe_worker", types.ModuleType("_lathe_worker"))
-    if not hasattr(kept, name):
-        setattr(kept, name, make())
-    return getattr(kept, name)
+    if getattr(kept, "name", None) != name:
+        kept.name, kept.value = None, None  # frees the one before first
+        kept.name, kept.value = name, make()
+    return kept.value
 
 
 def same(left: Sequence[Column], right: Sequence[Column]) -> Column:

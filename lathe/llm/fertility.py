@@ -21,7 +21,7 @@ from lathe.llm.common import once_per_worker
 
 BLANKS = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 RATES = ("chars_per_token", "tokens_per_word", "byte_share", "token_entropy", "latin_share")
 #: Code points below this are ASCII and the Latin letters of European languages.

@@ -15,7 +15,7 @@ from pyspark.sql.functions import arrow_udf
 from lathe.llm.common import once_per_worker
 
 #: Words whose ids a worker remembers; others are encoded again, with the same result.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 
 
 class WordIds(dict):
