@@ -40,8 +40,8 @@ class Router:
 def graph(vectors: np.ndarray, near: int) -> np.ndarray:
     """The ``near`` nearest others of each vector, in blocks."""
     found = []
-    for at in range(0, len(vectors), 1024):
-        likeness = vectors[at : at + 1024] @ vectors.T
+    for at in range(0, len(vectors), 128):
+        likeness = vectors[at : at + 128] @ vectors.T
         likeness[np.arange(len(likeness)), np.arange(at, at + len(likeness))] = -np.inf
         found.append(np.argpartition(-likeness, min(near, len(vectors) - 1) - 1, axis=1)[:, :near])
     return np.concatenate(found)
@@ -138,7 +138,7 @@ def best_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, quer
     return every.groupby("query_id").head(most)
 
 
-def nearest(vectors: DataFrame, wanted: Column, key: str = "vec_id", vector: str = "embedding", most: int = 5, sample: int = 8192, parts: int = 16) -> DataFrame:
+def nearest(vectors: DataFrame, wanted: Column, key: str = "vec_id", vector: str = "embedding", most: int = 5, sample: int = 4096, parts: int = 16) -> DataFrame:
     """For each row of ``vectors`` for which ``wanted`` holds, its ``most`` nearest rows by cosine.
 
     Columns: query_id, rank (from 1), vec_id, score.  Ties go to the smaller id.
