@@ -43,7 +43,7 @@ def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
     )
 
 
-def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """True and false positive counts and rates at each distinct score used as a cut.
 
     ``tp``/``fp`` count the positives/negatives scored at or above the
@@ -69,7 +69,7 @@ def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buc
     )
 
 
-def auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+def auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Area under the ROC curve per group: P(score of a positive > score of a negative), ties 1/2.
 
     Null when a group lacks either class.  Computed as

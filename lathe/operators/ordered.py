@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 from lathe.session import materialize
 
 
-def range_splits(df: DataFrame, column: str, buckets: int, relative_error: float = 1e-3) -> list[float]:
+#: Rows of a bucket, beyond the first buckets: what one task sorts.
+BUCKET_ROWS = 100_000
+LEAST_BUCKETS = 64
+
+
+def range_splits(df: DataFrame, column: str, buckets: int) -> list[float]:
     """Strictly increasing split points that cut ``column`` into about ``buckets`` ranges."""
     probs = [i / buckets for i in range(1, buckets)]
-    inner = df.approxQuantile(column, probs, relative_error) if buckets > 1 else []
-    points = sorted({float(x) for x in inner if x is not None and x == x})
+    inner = df.approxQuantile(column, probs, min(1e-3, 0.1 / buckets)) if buckets > 1 else []
+    points = sorted({float(x) for x in inner if x is not None and x == x}) or [0.0]  # without values any point will do
     return [float("-inf"), *points, float("inf")]
 
 
@@ -36,7 +41,7 @@ def cumulative_sums(
     value_cols: Sequence[str],
     descending: bool = False,
     inclusive: bool = True,
-    buckets: int = 64,
+    buckets: int | None = None,
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``cum_<value>`` = sum of ``value`` over rows of the same group up to this row.
@@ -45,11 +50,12 @@ def cumulative_sums(
     row per distinct score, unless ``tiebreak`` columns make the order total
     (ties on the order value always share a bucket).  With ``descending`` the running order starts at
     the largest value.  With ``inclusive`` false the row's own value is left
-    out of its total.
+    out of its total.  The number of ``buckets`` grows with the rows unless given.
+    An empty table gives an empty result.
     """
     group_cols = list(group_cols)
     df = materialize(df)
-    splits = range_splits(df, order_col, buckets)
+    splits = range_splits(df, order_col, buckets or max(LEAST_BUCKETS, df.count() // BUCKET_ROWS))
     bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep").transform(df)
     if descending:
         bucketed = bucketed.withColumn("_bucket", -F.col("_bucket"))
@@ -72,7 +78,7 @@ def cumulative_sums(
 
 
 def exact_quantiles(
-    df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], buckets: int = 64
+    df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], buckets: int | None = None
 ) -> DataFrame:
     """Per group, for each level p the smallest value whose cumulative share is at least p.
 
@@ -100,7 +106,7 @@ def exact_quantiles(
     )
 
 
-def average_ranks(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:
+def average_ranks(df: DataFrame, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based rank of ``value`` in ascending order, tied values sharing their mean rank."""
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
     below = cumulative_sums(counts, [], value, ["_c"], inclusive=False, buckets=buckets)

@@ -57,14 +57,15 @@ def solve_groups(
                 if n < min_rows:
                     status = "too_few_rows"
                 else:
-                    # Rank of the centred, scaled design: scale-free and exact for constant columns.
+                    # Rank of the centred, scaled design.  A constant column keeps a spread of about
+                    # 1e-8 of its mean, as its sums are rounded.
                     mean = xtx[0, 1:] / n
                     cov = xtx[1:, 1:] / n - np.outer(mean, mean)
                     sd = np.sqrt(np.clip(np.diag(cov), 0, None))
                     scale = np.where(sd > 0, sd, 1.0)
                     corr = cov / np.outer(scale, scale)
                     eig = np.linalg.eigvalsh(corr) if len(corr) else np.array([])
-                    rank = 1 + int(np.sum(eig > 1e-9)) if np.all(sd > 1e-12 * (1 + np.abs(mean))) else 0
+                    rank = 1 + int(np.sum(eig > 1e-9)) if np.all(sd > 1e-6 * np.abs(mean)) else 0
                     if rank < k:
                         status = "singular"
                     else:

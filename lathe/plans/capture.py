@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.session import workspace
-from lathe.sources.capture import FEATURE_TYPES, REQUEST_FEATURES, decode_capture, good_events
+from lathe.sources.capture import DECODED_COLUMNS, FEATURE_TYPES, REQUEST_FEATURES, decode_capture, good_events
 from lathe.sources.codecs import decode_csv, encode_csv, json_batches
 from lathe.sources.tables import read_table
 from lathe.streaming import capture as capture_stream
@@ -27,7 +27,7 @@ def ingest_capture(spark: SparkSession, sf_dir: str) -> str:
 
 def capture_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct decoded events written by the ingest stream, read back from the capture table."""
-    return spark.read.parquet(ingest_capture(spark, sf_dir))
+    return spark.read.parquet(ingest_capture(spark, sf_dir)).select(*DECODED_COLUMNS)
 
 
 def capture_sampling(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,8 +55,7 @@ def capture_range_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = ingest_capture(spark, sf_dir)
     start = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
     end = dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc)
-    cols = ["event_id", "endpoint", "inference_id", "event_ts", "date", "hour", *REQUEST_FEATURES, "score"]
-    return read_capture_range(spark, table, start, end).select(*cols)
+    return read_capture_range(spark, table, start, end).select(*DECODED_COLUMNS)
 
 
 def endpoint_traffic_windows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ channels, fitted levels, the model, and evaluation tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.ml import PipelineModel
@@ -89,7 +90,8 @@ def evaluation_tables(scored: DataFrame) -> dict[str, DataFrame]:
 
 def model_path(spark: SparkSession, sf_dir: str, name: str = "conversion_gbt") -> str:
     """Stable location of the conversion model trained on the tables in ``sf_dir``."""
-    tag = os.path.basename(os.path.normpath(sf_dir)) or "tables"
+    whole = hashlib.sha256(os.path.normpath(sf_dir).encode()).hexdigest()[:12]  # folders may share their last name
+    tag = f"{os.path.basename(os.path.normpath(sf_dir)) or 'tables'}-{whole}"
     return os.path.join(workspace(spark, "models", fresh=False), f"{name}-{tag}")
 
 

@@ -17,7 +17,7 @@ from lathe.operators import bias, evaluate
 from lathe.operators.labels import final_labels, first_labels
 from lathe.operators.ordered import exact_quantiles
 from lathe.session import workspace
-from lathe.sources.capture import decode_capture, response_score
+from lathe.sources.capture import decode_requests, response_score
 from lathe.sources.codecs import read_jsonl, write_jsonl
 from lathe.sources.tables import read_table
 
@@ -80,9 +80,7 @@ def traffic_classification_report(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def prediction_bias_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Post-training bias of captured predictions for each requester job level against the rest."""
-    inv = read_table(spark, sf_dir, "invocations", spread=True)
-    decoded = decode_capture(inv).filter(F.col("bad_reason").isNull()).select("event_id", "job")
-    scored = scored_traffic(inv, read_table(spark, sf_dir, "label_events")).join(decoded, "event_id", "inner")
+    scored = decode_requests(_scored(spark, sf_dir, ["request_body", "content_type"])).filter(F.col("bad_reason").isNull())
     return bias.prediction_bias(scored.filter(F.col("job").isNotNull()), F.col("label"), F.col("pred"), "job")
 
 

@@ -49,7 +49,8 @@ LABEL_SCHEMA = T.StructType([
 ])
 
 _RAW_SCHEMA = ", ".join(f"`{n}` string" for n in REQUEST_FEATURES)
-_CSV_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive, so that a long quoted field takes no stack space.
+_CSV_FIELD = '(?:"(?:[^"]|"")*+"|[^,"]*+)'
 # A CSV line with exactly as many well-formed fields as there are features.
 _CSV_SHAPE = "^" + _CSV_FIELD + "(?:," + _CSV_FIELD + "){" + str(len(REQUEST_FEATURES) - 1) + "}$"
 

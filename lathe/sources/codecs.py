@@ -35,7 +35,8 @@ def decode_csv(line: Column, schema: str) -> Column:
     Spark's CSV parser reads a quoted empty field as null too, so such fields
     are marked before parsing and turned back into empty strings after.
     """
-    marked = F.regexp_replace(line, '(^|,)""(?=,|$)', "$1\"" + _EMPTY_MARK + '"')
+    # From field to field, so that a quoted value holding `,"` is passed over whole.
+    marked = F.regexp_replace(line, r'\G(,?(?:(?:"(?:[^"]|"")++"|[^",]++|),)*+)""(?=,|$)', "$1\"" + _EMPTY_MARK + '"')
     parsed = F.from_csv(marked, schema, {"escape": '"', "quote": '"', "mode": "PERMISSIVE", **KEEP_BLANKS})
     names = [f.strip().split(" ")[0].strip("`") for f in _split_ddl(schema)]
     return F.struct(*[
@@ -74,7 +75,7 @@ def encode_libsvm(df: DataFrame, label: str, features: Sequence[str], keep: Sequ
 def decode_libsvm(line: Column, size: int) -> Column:
     """A struct of ``label`` and dense ``features`` (array of doubles) from a LIBSVM line."""
     tokens = F.split(F.trim(line), " +")
-    pairs = F.transform(F.slice(tokens, 2, 1 << 20), lambda t: F.split(t, ":"))
+    pairs = F.transform(F.slice(tokens, F.lit(2), F.size(tokens)), lambda t: F.split(t, ":"))
     as_map = F.map_from_entries(F.transform(pairs, lambda p: F.struct(p[0].cast("int"), p[1].cast("double"))))
     dense = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: F.coalesce(as_map[i], F.lit(0.0)))
     return F.struct(tokens[0].cast("double").alias("label"), dense.alias("features"))

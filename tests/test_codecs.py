@@ -85,3 +85,20 @@ def test_vector_lines_quarantine_reasons(spark):
     assert got[2] == ("</s>", None) and got[7] == ("ven", None)
     assert got[3][1].startswith("component_count") and got[4][1] == "not_finite"
     assert got[5][1] == "not_a_number" and got[6][1] == "empty_word"
+
+
+def test_csv_values_with_quotes_and_commas(spark):
+    rows = [('a,",b', "", None), ("", '""', ',"",'), (None, '",""', ""), ("x" * 50_000 + '"', None, "y")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    back = df.withColumn("r", decode_csv(encode_csv(["a", "b", "c"]), "a string, b string, c string")).select("r.*")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_long_quoted_request_field_decodes(spark):
+    from lathe.sources.capture import REQUEST_FEATURES, decode_requests
+
+    fields = ["1" if f in ("age", "campaign", "pdays", "previous") else "a" for f in REQUEST_FEATURES]
+    fields[1] = '"' + "long, " * 20_000 + '"'
+    bodies = [(",".join(fields), "text/csv"), (",".join(fields[:-1]), "text/csv")]
+    got = decode_requests(spark.createDataFrame(bodies, "request_body string, content_type string")).select("job", "bad_reason").collect()
+    assert got[0].bad_reason is None and len(got[0].job) >= 119_000 and got[1].bad_reason is not None

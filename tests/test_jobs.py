@@ -98,11 +98,12 @@ def test_jsonl_round_trip(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_stream_monitors_equal_batch(spark):
-    closed = monitoring.data_quality_monitoring(spark, SMALL)
-    batch = monitoring.data_quality_batch(spark, SMALL)
-    last = closed.agg(F.max("window_start")).first()[0]
-    assert closed.exceptAll(batch.filter(F.col("window_start") <= last)).count() == 0
+    assert same_rows(monitoring.data_quality_monitoring(spark, SMALL), monitoring.data_quality_batch(spark, SMALL))
     stream_q = monitoring.model_quality_monitoring(spark, SMALL)
     batch_q = monitoring.model_quality_batch(spark, SMALL)
     assert stream_q.count() == batch_q.count()
@@ -110,6 +111,35 @@ def test_stream_monitors_equal_batch(spark):
         batch_q.select("endpoint", "window_start", "n_matched")).count() == 0
 
 
+def test_late_arrivals_count_in_their_own_hour(spark):
+    """The log comes in four parts by arrival, so late events meet hours that earlier parts have counted."""
+    from lathe.operators.quality import window_counts
+    from lathe.session import workspace
+    from lathe.streaming.monitoring import stream_window_counts
+
+    log = spark.read.parquet(os.path.join(SMALL, "invocations.parquet")).cache()
+    cuts = log.select(F.unix_micros("arrival_ts").alias("t")).approxQuantile("t", [0.25, 0.5, 0.75], 0.0)
+    source, out = workspace(spark, "arrivals"), workspace(spark, "arrivals-counts")
+    baseline = monitoring._baseline(spark, SMALL)
+    for low, high in zip([0, *cuts], [*cuts, 2**62]):
+        part = F.unix_micros("arrival_ts")
+        log.filter((part >= low) & (part < high)).coalesce(1).write.mode("append").parquet(source)
+        counts = stream_window_counts(spark, source, baseline, out)  # restarts each time
+    want = window_counts(capture.decoded_good_events(spark, SMALL), baseline, "event_ts")
+    assert same_rows(counts.select(want.columns), want)
+
+
+def test_prediction_bias_counts_each_event_once(spark):
+    got = traffic.prediction_bias_report(spark, ODD)
+    events = traffic._scored(spark, ODD).join(capture.decoded_good_events(spark, ODD).filter("job is not null").select("event_id"), "event_id", "left_semi")
+    first = got.first()
+    assert first["n_d"] + first["n_a"] == events.count() == events.select("event_id").distinct().count()
+
+
+def test_models_of_folders_with_one_name_are_kept_apart(spark):
+    assert conversion.model_path(spark, "/a/tables") != conversion.model_path(spark, "/b/tables")
+
+
 def test_traffic_windows_match_a_batch_count(spark):
     got = capture.endpoint_traffic_windows(spark, ODD)
     inv = spark.read.parquet(os.path.join(ODD, "invocations.parquet"))

@@ -231,3 +231,23 @@ def test_cut_forest_ranks_planted_outlier_first(spark):
     scored = score_cut_forest(df, forest, ["a", "b", "c"], sample_size=64)
     top = scored.orderBy(F.col("anomaly_score").desc()).first()
     assert top.id == 999 and 0 < top.anomaly_score <= 1
+
+
+def test_constant_columns_are_singular(spark):
+    from lathe.operators.regression import fit_groups
+
+    rows = [(g, float(i), 0.1 * (g + 3), float(i % 7), 2.0 * i + 1) for g in range(8) for i in range(40)]
+    df = spark.createDataFrame(rows, "g int, a double, b double, c double, y double")
+    got = fit_groups(df, ["g"], "y", ["a", "b", "c"], 5, ["w0", "w1", "w2", "w3"]).collect()
+    assert [(r.status, r.w1) for r in got] == [("singular", None)] * 8
+
+
+def test_ordered_totals_of_nothing_and_of_many_buckets(spark):
+    from lathe.operators import evaluate
+    from lathe.operators.ordered import cumulative_sums, exact_quantiles
+
+    rows = spark.range(1000).selectExpr("id % 3 as g", "cast(id as double) as x", "1 as one")
+    assert cumulative_sums(rows.limit(0), ["g"], "x", ["one"]).count() == exact_quantiles(rows.limit(0), ["g"], "x", [0.5]).count() == 0
+    assert evaluate.auc(rows.limit(0), "one", "x", ["g"]).count() == 0
+    many = cumulative_sums(rows, ["g"], "x", ["one"], buckets=300)
+    assert many.filter("cum_one != floor(x / 3) + 1").count() == 0
