@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lathe.models.batch_inference import routed_scores
 from lathe.operators import bias
 from lathe.operators.prepare import fit_dummies
 from lathe.plans.conversion import LABEL, NUMERIC_FEATURES, STRING_FEATURES, distinct_contacts, prepare_contacts
@@ -42,3 +43,12 @@ def libsvm_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     numeric = [c for c in NUMERIC_FEATURES if c not in flags]
     order = libsvm_feature_order(numeric, [*flags, *encoder.output_columns()])
     return encode_libsvm(frame, LABEL, order, keep=["contact_id"])
+
+
+def routed_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each contact's score by the linear model of its own segment (job and education)."""
+    contacts = read_table(spark, sf_dir, "prospects").dropDuplicates(["contact_id"])
+    features = contacts.columns
+    contacts = contacts.withColumn("segment", F.concat("job", F.lit("/"), "education"))
+    scored = routed_scores(contacts, read_table(spark, sf_dir, "segment_coefficients"), "segment", features)
+    return scored.select("contact_id", "segment", (1 / (1 + F.exp(-F.col("prediction")))).alias("score"))

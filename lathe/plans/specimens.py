@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from lathe.operators.neighbors import knn, vote
 from lathe.operators.ordered import exact_quantiles
 from lathe.operators.prepare import fit_dummies, split_exact
 from lathe.operators.regression import fit_groups
-from lathe.session import workspace
+from lathe.session import materialize, workspace
 from lathe.sources.tables import read_table
 
 TARGET = "sepal_length"
@@ -102,6 +106,31 @@ def specimen_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).select("specimen_id", "species", "predicted", F.col("votes").cast("int"))
 
 
+def species_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Species of each holdout specimen by one multinomial logistic regression on the four measures.
+
+    The confusion matrix over all species is written, empty cells as 0.
+    Specimens without a species do not train and are predicted like others.
+    """
+    df = complete_specimens(spark, sf_dir).withColumn("_u", unit_hash(42, F.col("specimen_id")))
+    train, holdout = df.filter((F.col("_u") < 0.7) & F.col("species").isNotNull()), df.filter(F.col("_u") >= 0.7)
+    index = StringIndexer(inputCol="species", outputCol="_label", stringOrderType="alphabetAsc").fit(train)
+    assembler = VectorAssembler(inputCols=ALL_MEASURES, outputCol="_features")
+    learner = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_chances", predictionCol="_best",
+                                 family="multinomial", regParam=0.01, elasticNetParam=0.0, standardization=True)
+    names = IndexToString(inputCol="_best", outputCol="predicted", labels=index.labels)
+    model = Pipeline(stages=[assembler, learner]).fit(index.transform(train))
+    scored = names.transform(model.transform(holdout)).select(
+        "specimen_id", "species", "predicted", F.array_max(vector_to_array("_chances")).alias("probability"))
+    scored = materialize(scored)
+    # One row per species, as many as the model has classes.
+    species = sorted(r.species for r in df.select("species").filter("species is not null").distinct().collect())
+    cells = spark.createDataFrame([(a, b) for a in species for b in species], "species string, predicted string")
+    matrix = cells.join(scored.groupBy("species", "predicted").count(), ["species", "predicted"], "left").fillna(0, ["count"])
+    matrix.write.parquet(os.path.join(workspace(spark, "species_classifier"), "confusion_matrix"))
+    return scored
+
+
 SPLINE_SPACE = [Continuous("thresh", 0.001, 0.01), Categorical("prune", (True, False))]
 
 

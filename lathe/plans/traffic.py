@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lathe.functions.scalar import threshold
 from lathe.operators import bias, evaluate
+from lathe.operators.calibrate import rising_rates
 from lathe.operators.labels import final_labels, first_labels
 from lathe.operators.ordered import exact_quantiles
 from lathe.session import workspace
@@ -78,6 +79,13 @@ def traffic_classification_report(spark: SparkSession, sf_dir: str) -> DataFrame
     return evaluate.classification_report(_scored(spark, sf_dir), "label", "pred", "score", ["endpoint"])
 
 
+def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per endpoint and distinct score: the observed conversion rate, made to never fall as the score rises."""
+    counts = evaluate.score_counts(_scored(spark, sf_dir), "label", "score", ["endpoint"])
+    counts = counts.select("endpoint", "score", (F.col("pos") + F.col("neg")).alias("n"), F.col("pos").alias("n_positive"))
+    return rising_rates(counts, ["endpoint"], "score", "n", "n_positive")
+
+
 def prediction_bias_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Post-training bias of captured predictions for each requester job level against the rest."""
     scored = decode_requests(_scored(spark, sf_dir, ["request_body", "content_type"])).filter(F.col("bad_reason").isNull())

@@ -44,7 +44,13 @@ def test_score_with_user_model(spark):
 
 
 def test_routed_scores(spark):
-    rows = spark.createDataFrame([("s1", 1.0), ("s2", 2.0), ("s3", 5.0)], "seg string, x double")
-    coef = spark.createDataFrame([("s1", 0.0, 1.0), ("s2", 1.0, 10.0)], "seg string, intercept double, w_x double")
-    got = {r.seg: r.prediction for r in routed_scores(rows, coef, "seg", ["x"]).collect()}
-    assert got == {"s1": 1.0, "s2": 21.0, "s3": None}
+    rows = spark.createDataFrame(
+        [("s1", 1.0, "a"), ("s2", 2.0, "b"), ("s2", None, None), ("s3", 5.0, "a"), (None, 1.0, "a"), ("s4", 1.0, "a")],
+        "seg string, x double, c string")
+    # Made-up terms: a repeated one, a null weight, a level of other case and an unknown feature.
+    terms = spark.createDataFrame(
+        [("s1", "x", None, 1.0), ("s1", "x", None, 1.0), ("s1", "c", "A", 7.0), ("s2", "(intercept)", None, 1.0),
+         ("s2", "x", None, 10.0), ("s2", "c", "b", 0.5), ("s2", "c", None, 9.0), ("s2", "X", None, 9.0), ("s4", "x", None, None)],
+        "seg string, feature string, level string, weight double")
+    got = {(r.seg, r.x): r.prediction for r in routed_scores(rows, terms, "seg", ["x", "c"]).collect()}
+    assert got == {("s1", 1.0): 2.0, ("s2", 2.0): 21.5, ("s2", None): 1.0, ("s3", 5.0): None, (None, 1.0): None, ("s4", 1.0): 0.0}

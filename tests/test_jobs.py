@@ -287,3 +287,54 @@ def test_traffic_anomaly_hours_rank_every_hour(spark):
         ordered = sorted(ranks)
         assert [k for k, _ in ordered] == list(range(1, len(ordered) + 1))
         assert all(a >= b for (_, a), (_, b) in zip(ordered, ordered[1:]))
+
+
+def test_species_are_told_apart(spark):
+    rows = specimens.species_classifier(spark, MID).collect()
+    assert sum(r.species == r.predicted for r in rows) >= 0.85 * len(rows)
+    kinds = len({r.predicted for r in rows})
+    assert all(1 / (kinds + 1) <= r.probability <= 1 for r in rows)
+
+
+def plain_metrics(rows) -> dict[str, float]:
+    """Quality and absolute bias of (score, label, age) rows, from their definitions; undefined ones are left out."""
+    def rate(rows, hit, among=lambda r: True):
+        among_rows = [r for r in rows if among(r)]
+        return sum(map(hit, among_rows)) / len(among_rows) if among_rows else None
+
+    pred = lambda r: r.score >= 0.5
+    right = lambda r: pred(r) == (r.label == 1)
+    recall = lambda rows: rate(rows, pred, lambda r: r.label == 1)
+    found = {"accuracy": rate(rows, right), "precision": rate(rows, lambda r: r.label == 1, pred), "recall": recall(rows)}
+    p, q = found["precision"], found["recall"]
+    found["f1"] = 2 * p * q / (p + q) if p is not None and q is not None and p + q else None
+    pairs = [(a.score > b.score) + 0.5 * (a.score == b.score) for a in rows if a.label == 1 for b in rows if b.label == 0]
+    found["auc"] = sum(pairs) / len(pairs) if pairs else None
+    old, young = [r for r in rows if r.age is not None and r.age >= 60], [r for r in rows if r.age is not None and r.age < 60]
+    for name, measure in {"label": lambda g: rate(g, lambda r: r.label == 1), "prediction": lambda g: rate(g, pred),
+                          "recall": recall, "accuracy": lambda g: rate(g, right)}.items():
+        a, b = measure(old), measure(young)
+        found[f"{name}_difference"] = None if a is None or b is None else abs(a - b)
+    return {k: v for k, v in found.items() if v is not None}
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD])
+def test_violations_equal_plain_metrics(spark, folder):
+    groups: dict = {}
+    for r in monitoring.matched_with_age(spark, folder).collect():
+        day = str(r.day)
+        if day >= "2026-03-01":
+            groups.setdefault((r.endpoint, "baseline" if day <= "2026-03-07" else day), []).append(r)
+    metrics = {k: plain_metrics(v) for k, v in groups.items()}
+    want = {}
+    for (endpoint, day), found in metrics.items():
+        for name, value in found.items():
+            base = metrics.get((endpoint, "baseline"), {}).get(name)
+            if day == "baseline" or base is None:
+                continue
+            unfair = name.endswith("difference")
+            bound = base + 0.05 if unfair else base - 0.05
+            if (value > bound + 1e-12) if unfair else (value < bound - 1e-12):
+                want[endpoint, day, name] = (pytest.approx(value), pytest.approx(bound))
+    got = {(r.endpoint, str(r.day), r.metric): (r.observed, r.bound) for r in monitoring.monitor_violations(spark, folder).collect()}
+    assert got == want and want

@@ -251,3 +251,21 @@ def test_ordered_totals_of_nothing_and_of_many_buckets(spark):
     assert evaluate.auc(rows.limit(0), "one", "x", ["g"]).count() == 0
     many = cumulative_sums(rows, ["g"], "x", ["one"], buckets=300)
     assert many.filter("cum_one != floor(x / 3) + 1").count() == 0
+
+
+def test_rising_rates_equal_the_min_max_formula(spark):
+    import random
+
+    from lathe.operators.calibrate import rising_rates
+
+    rng = random.Random(4)
+    rows = [(g, i / 7, n := rng.randint(1, 5), rng.randint(0, n)) for g in ("a", "b", None) for i in range(40)] + [("one", 0.5, 3, 3)]
+    counts = spark.createDataFrame(rows, "g string, score double, n long, hits long")
+    got = {(r.g, r.score): r.calibrated for r in rising_rates(counts, ["g"], "score", "n", "hits", buckets=6).collect()}
+    for g in ("a", "b", None, "one"):
+        own = [r for r in rows if r[0] == g]
+        rate = lambda j, k: sum(r[3] for r in own[j : k + 1]) / sum(r[2] for r in own[j : k + 1])
+        for i, row in enumerate(own):
+            want = max(min(rate(j, k) for k in range(i, len(own))) for j in range(i + 1))
+            assert got[g, row[1]] == pytest.approx(want)
+    assert rising_rates(counts.limit(0), ["g"], "score", "n", "hits").count() == 0
