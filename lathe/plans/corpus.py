@@ -95,7 +95,7 @@ def fit_topics(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 42, to
     vocab = vocabulary(spark, lines, MIN_COUNT)
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="counts")
     docs = cv.transform(lines.select("line_id", tokens().alias("tokens")))
-    docs = docs.filter(F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda a, x: a + x) > 0).persist()
+    docs = docs.filter(F.size(F.unwrap_udt("counts")["indices"]) > 0).persist()
     lda = LDA(k=k, seed=seed, maxIter=50, optimizer="online", subsamplingRate=0.5, featuresCol="counts",
               topicDistributionCol="mix", learningOffset=64.0, optimizeDocConcentration=True)
     model = lda.fit(docs)
@@ -162,7 +162,8 @@ def topic_coherence(spark: SparkSession, sf_dir: str, k: int = 12, seed: int = 4
 
 
 def word_vector_training(spark: SparkSession, sf_dir: str, dims: int = 100, window: int = 5, epochs: int = 5,
-                         learning_rate: float = 0.05, seed: int = 42) -> DataFrame:
+                         learning_rate: float = 0.05, seed: int = 42,
+                         partition_tokens: int = TOKENS_PER_PARTITION) -> DataFrame:
     """Skip-gram vectors (100 dims, window 5, words with 5+ occurrences, 5 epochs) for every kept word.
 
     Writes the vectors as a text file (word then components), the evaluation
@@ -173,7 +174,8 @@ def word_vector_training(spark: SparkSession, sf_dir: str, dims: int = 100, wind
     size = lines.agg(F.max(F.size("tokens")).alias("longest"), F.sum(F.size("tokens")).alias("total")).first()
     # MLlib averages the partitions' models after every epoch, which blurs vectors
     # trained on little text; give each partition a few million tokens at least.
-    parts = int(min(spark.sparkContext.defaultParallelism * 4, max(1, (size["total"] or 0) // TOKENS_PER_PARTITION)))
+    # Their number follows from the text alone, so the vectors do not change with the cluster.
+    parts = int(max(1, (size["total"] or 0) // partition_tokens))
     w2v = Word2Vec(vectorSize=dims, windowSize=window, minCount=MIN_COUNT, maxIter=epochs, seed=seed,
                    stepSize=learning_rate, inputCol="tokens", numPartitions=parts,
                    maxSentenceLength=max(1000, int(size["longest"] or 1)))
