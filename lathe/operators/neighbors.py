@@ -8,6 +8,10 @@ to the next round with a doubled cell side.  Once a cell spans the whole
 data range every remaining query sees every training point, so the result
 is always exact, while most queries are settled in the first round.
 
+The first side follows the density of the points, not their range: it is
+halved until a point shares its cell with few others, so a few far-off
+values do not make the cells coarse for all.
+
 Identical training points are first cut to their k smallest keys (salted
 windows, so a single hot point is spread over many tasks): further copies
 can never be among the k nearest, since ties go to smaller keys.
@@ -17,12 +21,13 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lathe.functions.keys import col
+from lathe.functions.keys import col, quote
+from lathe.session import materialize
 
 
 def _distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -49,55 +54,69 @@ def thin_duplicates(train: DataFrame, key: str, features: Sequence[str], k: int,
     return stage.withColumn("_r", F.row_number().over(final)).filter(F.col("_r") <= k).drop("_s", "_r")
 
 
-def knn(
+def _first_side(train: DataFrame, features: Sequence[str], mins: Sequence[float], span: float, n: int, k: int) -> float:
+    """A cell side at which a point shares its cell with about ``2k`` others at most, on average."""
+    if n == 0 or span == 0.0:
+        return max(span, 1.0)
+    side = grid_side(span, n, k, len(features))
+    while side > span * 2.0 ** -40:
+        sizes = train.groupBy(_cell(features, mins, side).alias("_cell")).count()
+        mean = sizes.agg(F.sum(F.col("count").cast("double") * F.col("count")) / F.sum("count")).first()[0]
+        if mean <= 2 * k + 1:
+            break
+        side /= 2.0
+    return side
+
+
+def _search(
     train: DataFrame,
     queries: DataFrame,
-    key: str,
     features: Sequence[str],
     k: int,
-    carry: Sequence[str] = (),
+    carry: Sequence[str],
+    nearest: Callable[[DataFrame], DataFrame],
+    slack: float = 0.0,
     max_rounds: int = 64,
 ) -> DataFrame:
-    """The ``k`` nearest training rows of each query (Euclidean; ties by smaller training key).
+    """``nearest`` of each query's candidates, over cells that double until the answer is certain.
 
-    Returns ``query_key, neighbor_key, distance, rank`` plus the ``carry``
-    columns of the neighbour (prefixed ``neighbor_``).
+    ``train`` has the features, ``_n`` (how many rows a point stands for) and
+    ``carry``; ``queries`` has ``query_key`` and the features.  ``nearest`` gets
+    ``query_key, distance, _n`` and ``carry`` of all candidates and keeps those
+    that make up the answer.  ``slack`` is how much farther than the kept
+    distances a training point may be and still belong to the answer.
     """
-    features = list(features)
-    train = thin_duplicates(train.select(key, *features, *carry), key, features, k).persist()
-    q = queries.select(col(key).alias("query_key"), *[col(f).alias(f) for f in features])
-    bounds = train.select(*features).unionByName(q.select(*features)).agg(
+    bounds = train.select(*features).unionByName(queries.select(*features)).agg(
         *[F.min(col(f)).alias(f"lo{i}") for i, f in enumerate(features)],
         *[F.max(col(f)).alias(f"hi{i}") for i, f in enumerate(features)],
-        F.count(F.lit(1)).alias("n"),
     ).first()
     mins = [float(bounds[f"lo{i}"] or 0.0) for i in range(len(features))]
     span = max([float((bounds[f"hi{i}"] or 0.0) - (bounds[f"lo{i}"] or 0.0)) for i in range(len(features))] + [0.0])
-    n_train = train.count()
-    side = 1.0 if n_train == 0 or span == 0.0 else grid_side(span, n_train, k, len(features))
+    points, rows = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    side = _first_side(train, features, mins, span, points, k)
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(features))]
     off_col = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
     done: list[DataFrame] = []
-    pending = q
+    pending = queries
     for round_no in range(max_rounds):
         final_round = side >= span or round_no == max_rounds - 1
+        if final_round:
+            side = max(side, span, 1.0)
         t = train.withColumn("_cell", _cell(features, mins, side))
         probe = pending.withColumn("_off", F.explode(off_col)).withColumn("_cell", _cell(features, mins, side, True))
         pairs = probe.join(t.alias("t"), "_cell", "inner").select(
             "query_key",
-            F.col(f"t.{key}").alias("neighbor_key"),
-            _distance([probe[f] for f in features], [F.col(f"t.{f}") for f in features]).alias("distance"),
-            *[F.col(f"t.{c}").alias(f"neighbor_{c}") for c in carry],
+            _distance([probe[f] for f in features], [F.col(f"t.{quote(f)}") for f in features]).alias("distance"),
+            *[F.col(f"t.{quote(c)}").alias(c) for c in ["_n", *carry]],
         )
-        rank = F.row_number().over(Window.partitionBy("query_key").orderBy("distance", "neighbor_key"))
-        top = pairs.withColumn("rank", rank).filter(F.col("rank") <= k).persist()
+        top = materialize(nearest(pairs))
         if final_round:
             done.append(top)
             break
-        kth = top.groupBy("query_key").agg(F.count(F.lit(1)).alias("_c"), F.max("distance").alias("_d"))
-        settled = kth.filter((F.col("_c") >= min(k, n_train)) & (F.col("_d") <= side)).select("query_key")
+        kth = top.groupBy("query_key").agg(F.sum("_n").alias("_c"), F.max("distance").alias("_d"))
+        settled = kth.filter((F.col("_c") >= min(k, rows)) & (F.col("_d") + slack <= side)).select("query_key")
         done.append(top.join(settled, "query_key", "left_semi"))
-        pending = pending.join(settled, "query_key", "left_anti").persist()
+        pending = materialize(pending.join(settled, "query_key", "left_anti"))
         if pending.limit(1).count() == 0:
             break
         side *= 2.0
@@ -107,6 +126,61 @@ def knn(
     return out
 
 
+def knn(
+    train: DataFrame,
+    queries: DataFrame,
+    key: str,
+    features: Sequence[str],
+    k: int,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The ``k`` nearest training rows of each query (Euclidean; ties by smaller training key).
+
+    Returns ``query_key, neighbor_key, distance, rank`` plus the ``carry``
+    columns of the neighbour (prefixed ``neighbor_``).
+    """
+    features = list(features)
+    train = thin_duplicates(train.select(key, *features, *carry), key, features, k).select(
+        *[col(f) for f in features], F.lit(1).alias("_n"), col(key).alias("neighbor_key"),
+        *[col(c).alias(f"neighbor_{c}") for c in carry]).persist()
+    asked = queries.select(col(key).alias("query_key"), *[col(f) for f in features])
+    by_distance = Window.partitionBy("query_key").orderBy("distance", "neighbor_key")
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("rank", F.row_number().over(by_distance)).filter(F.col("rank") <= k)
+
+    carried = [f"neighbor_{c}" for c in carry]
+    return _search(train, asked, features, k, ["neighbor_key", *carried], nearest).select(
+        "query_key", "neighbor_key", "distance", *carried, "rank")
+
+
+def neighbor_means(train: DataFrame, queries: DataFrame, features: Sequence[str], value: str, k: int, digits: int = 6) -> DataFrame:
+    """Mean ``value`` of all training rows no farther than the ``k``-th nearest, for each distinct query point.
+
+    Distances are rounded to ``digits`` decimals before they are compared, and
+    every row tied with the k-th counts, so the result does not depend on keys
+    or order.  With fewer than ``k`` training rows all count; with none the
+    result is empty.  Equal training points are added up beforehand, so many
+    copies of one point cost no more than one.  Returns the features and
+    ``prediction``.
+    """
+    features = list(features)
+    points = train.filter(col(value).isNotNull()).groupBy(*[col(f) for f in features]).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(col(value).cast("double")).alias("_total")).persist()
+    asked = queries.select(*[col(f) for f in features]).distinct()
+    asked = asked.withColumn("query_key", F.struct(*[col(f) for f in features]))
+    closer = Window.partitionBy("query_key").orderBy("distance").rowsBetween(Window.unboundedPreceding, -1)
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        rings = pairs.groupBy("query_key", F.round("distance", digits).alias("distance")).agg(
+            F.sum("_n").alias("_n"), F.sum("_total").alias("_total"))
+        before = F.coalesce(F.sum("_n").over(closer), F.lit(0))
+        return rings.withColumn("_before", before).filter(F.col("_before") < k).drop("_before")
+
+    rings = _search(points, asked, features, k, ["_total"], nearest, slack=10.0 ** -digits)
+    return rings.groupBy("query_key").agg((F.sum("_total") / F.sum("_n")).alias("prediction")).select("query_key.*", "prediction")
+
+
 def vote(neighbors: DataFrame, label: str) -> DataFrame:
     """Majority label per query; ties by smaller summed distance, then by label."""
     per = neighbors.groupBy("query_key", F.col(label).alias("predicted")).agg(

@@ -9,8 +9,10 @@ channels, fitted levels, the model, and evaluation tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier, GBTClassifier, LogisticRegression
@@ -22,9 +24,12 @@ from lathe.functions.scalar import flag_equals, flag_in, threshold
 from lathe.models.search import Continuous, Integer, rank_trials, run_trials, sample_trials
 from lathe.models.tabular import TabularModel, assemble, fit_tabular, prepare_tabular
 from lathe.operators import evaluate
+from lathe.operators.labels import final_labels
 from lathe.operators.prepare import split_weighted
 from lathe.plans.profile import profile_approx
-from lathe.session import workspace
+from lathe.plans.traffic import predictions
+from lathe.session import materialize, workspace
+from lathe.sources.capture import decode_capture, decode_requests, good_events
 from lathe.sources.channels import write_training_csv
 from lathe.sources.tables import read_table
 
@@ -146,28 +151,85 @@ def factorization_machine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_split(model, prepared, "test")
 
 
+def with_flags(contacts: DataFrame) -> DataFrame:
+    """Contacts plus the two flags that the conversion models derive from them."""
+    return contacts.select("*", flag_equals("pdays", 999).alias("no_previous_contact"),
+                           flag_in("job", NOT_WORKING_JOBS).alias("not_working"))
+
+
+def saved_model(spark: SparkSession, sf_dir: str) -> TabularModel:
+    """The saved conversion model of these tables (trained first if absent)."""
+    path = model_path(spark, sf_dir)
+    if not _exists(spark, os.path.join(path, "meta")):
+        train_conversion(spark, sf_dir)
+    return TabularModel.load(spark, path)
+
+
 def batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every distinct contact with the saved conversion model (trained first if absent).
 
     The scored table, with every input column kept, is written beside the
     model; the returned frame is contact_id, score and pred read back from it.
     """
-    path = model_path(spark, sf_dir)
-    if not _exists(spark, os.path.join(path, "meta")):
-        train_conversion(spark, sf_dir)
-    model = TabularModel.load(spark, path)
-    contacts = read_table(spark, sf_dir, "prospects").dropDuplicates(["contact_id"])
-    contacts = contacts.select(
-        "*",
-        flag_equals("pdays", 999).alias("no_previous_contact"),
-        flag_in("job", NOT_WORKING_JOBS).alias("not_working"),
-    )
+    model = saved_model(spark, sf_dir)
+    contacts = with_flags(read_table(spark, sf_dir, "prospects").dropDuplicates(["contact_id"]))
     scored = model.score(contacts).withColumn("pred", threshold("score"))
     out = os.path.join(workspace(spark, "batch_scoring"), "scored")
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("contact_id", "score", "pred")
 
 
+def traffic_replay(spark: SparkSession, sf_dir: str, score: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Captured requests scored again by the saved conversion model, beside the score that was served.
+
+    ``changed`` is true when exactly one of the two scores reaches 0.5; the
+    share of changed decisions per endpoint is written.  ``score`` may take the
+    model's place: it gets the decoded requests and adds a ``score`` column.
+    """
+    if score is None:
+        score = saved_model(spark, sf_dir).score
+    events = decode_capture(read_table(spark, sf_dir, "invocations", spread=True).dropDuplicates(["event_id"]))
+    served = good_events(events).filter(F.col("score").isNotNull()).withColumnRenamed("score", "served_score")
+    replayed = materialize(score(with_flags(served)).select(
+        "event_id", "endpoint", "served_score", F.col("score").alias("replay_score"),
+        ((F.col("served_score") >= 0.5) != (F.col("score") >= 0.5)).alias("changed")))
+    shares = replayed.groupBy("endpoint").agg(F.avg(F.col("changed").cast("int")).alias("changed_share"))
+    shares.write.parquet(os.path.join(workspace(spark, "traffic_replay"), "changed_decisions"))
+    return replayed
+
+
+# Requests before this time train the new model; later ones test it.
+RETRAINING_CUT = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
+
+
+def traffic_retraining(spark: SparkSession, sf_dir: str, cut: dt.datetime = RETRAINING_CUT) -> DataFrame:
+    """Retrain the conversion model on captured requests and compare it with the served scores on later ones.
+
+    Requests before ``cut`` train with the latest label known by then; later
+    requests are tested on their final label.  The training channel, the new
+    model and the AUC of both scores are written.
+    """
+    requests = predictions(read_table(spark, sf_dir, "invocations", spread=True), ["request_body", "content_type"])
+    good = with_flags(decode_requests(requests.withColumnRenamed("score", "served_score")).filter("bad_reason is null"))
+    labels = read_table(spark, sf_dir, "label_events")
+    columns = ["event_id", F.col("label").alias(LABEL), "served_score", *NUMERIC_FEATURES, *STRING_FEATURES]
+
+    def labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
+        return materialize(rows.join(final_labels(known), "inference_id").filter("label is not null").select(*columns))
+
+    train = labelled(good.filter(F.col("event_ts") < F.lit(cut)), labels.filter(F.col("label_ts") < F.lit(cut)))
+    test = labelled(good.filter(F.col("event_ts") >= F.lit(cut)), labels)
+    run = workspace(spark, "traffic_retraining")
+    model = fit_tabular(train, LABEL, NUMERIC_FEATURES, STRING_FEATURES, _gbt())
+    model.save(os.path.join(run, "model"))
+    write_training_csv(model.encoder.transform(train), os.path.join(run, "channels", "train"), LABEL, model.feature_names())
+    scored = materialize(model.score(test, keep=["event_id", LABEL, "served_score"]).select(
+        "event_id", F.col(LABEL).alias("label"), "served_score", F.col("score").alias("new_score")))
+    for name in ("served_score", "new_score"):
+        evaluate.auc(scored, "label", name).write.parquet(os.path.join(run, "reports", f"{name}_auc"))
+    return scored
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path).limit(1).collect()

@@ -6,8 +6,9 @@ import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import FMRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from lathe.functions.keys import unit_hash
 from lathe.models.search import Categorical, Continuous, rank_trials, run_trials, sample_trials
 from lathe.models.splines import fit_splines
 from lathe.operators import evaluate
-from lathe.operators.neighbors import knn, vote
+from lathe.operators.neighbors import knn, neighbor_means, vote
 from lathe.operators.ordered import exact_quantiles
 from lathe.operators.prepare import fit_dummies, split_exact
 from lathe.operators.regression import fit_groups
@@ -131,6 +132,39 @@ def species_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored
 
 
+def sepal_length_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sepal length of each holdout specimen by a linear model, a factorisation machine and its nearest specimens.
+
+    Rows with a missing measure are dropped and exactly floor(0.7 n) rows
+    train.  The first two models use the other measures and one 0/1 column per
+    species; the third is the mean of the five nearest training specimens,
+    ties included, by the other measures alone.  The holdout mean squared
+    error of each model is written.
+    """
+    df = split_exact(complete_specimens(spark, sf_dir), "specimen_id", 0.7, seed=42)
+    encoder = fit_dummies(df.filter(F.col("split") == "train"), ["species"])
+    levels = encoder.output_columns()
+    frame = materialize(encoder.transform(df).select("specimen_id", "split", *ALL_MEASURES, *[
+        F.col(f"`{c}`").cast("double").alias(f"_level{i}") for i, c in enumerate(levels)]))
+    train, holdout = frame.filter(F.col("split") == "train"), frame.filter(F.col("split") != "train")
+    # The factorisation machine is fitted by gradient steps, which need features and target near zero.
+    center = train.agg(F.avg(TARGET)).first()[0] or 0.0
+    inputs = [*MEASURES, *[f"_level{i}" for i in range(len(levels))]]
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="_features"),
+        StandardScaler(inputCol="_features", outputCol="_scaled", withMean=True, withStd=True),
+        LinearRegression(featuresCol="_features", labelCol=TARGET, predictionCol="linear"),
+        FMRegressor(featuresCol="_scaled", labelCol="_centered", predictionCol="_factorised", factorSize=8,
+                    stepSize=0.02, maxIter=300, regParam=0.01, initStd=0.01, seed=42),
+    ]).fit(train.withColumn("_centered", F.col(TARGET) - center))
+    nearest = neighbor_means(train, holdout, MEASURES, TARGET, k=5).withColumnRenamed("prediction", "nearest")
+    scored = materialize(model.transform(holdout).join(nearest, MEASURES, "left").select(
+        "specimen_id", TARGET, "linear", (F.col("_factorised") + center).alias("factorised"), "nearest"))
+    errors = scored.agg(*[F.avg(F.pow(F.col(TARGET) - F.col(m), 2)).alias(m) for m in ("linear", "factorised", "nearest")])
+    errors.write.parquet(os.path.join(workspace(spark, "sepal_length_models"), "mean_squared_errors"))
+    return scored
+
+
 SPLINE_SPACE = [Continuous("thresh", 0.001, 0.01), Categorical("prune", (True, False))]
 
 

@@ -17,8 +17,8 @@ from lathe.operators import bias, evaluate
 from lathe.operators.calibrate import rising_rates
 from lathe.operators.labels import final_labels, first_labels
 from lathe.operators.ordered import exact_quantiles
-from lathe.session import workspace
-from lathe.sources.capture import decode_requests, response_score
+from lathe.session import materialize, workspace
+from lathe.sources.capture import decode_requests, format_problems, response_score
 from lathe.sources.codecs import read_jsonl, write_jsonl
 from lathe.sources.tables import read_table
 
@@ -92,6 +92,24 @@ def prediction_bias_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bias.prediction_bias(scored.filter(F.col("job").isNotNull()), F.col("label"), F.col("pred"), "job")
 
 
+def request_format_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per endpoint, UTC day, field and problem: events whose request breaks the agreed format, and their share."""
+    events = distinct_events(read_table(spark, sf_dir, "invocations", spread=True).select(
+        "event_id", "endpoint", "event_ts", "content_type", "request_body"))
+    found = events.select("endpoint", F.to_date("event_ts").alias("day"),
+                          format_problems(F.col("content_type"), F.col("request_body")).alias("_found"))
+    # One more entry without a problem counts all events in the same pass.
+    every = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("problem")))
+    counts = materialize(
+        found.select("endpoint", "day", F.explode(F.concat(every, "_found")).alias("_p"))
+        .groupBy("endpoint", "day", "_p.field", "_p.problem").agg(F.count(F.lit(1)).alias("n_events")))
+    total = counts.filter("problem is null").select(
+        F.col("endpoint").alias("_endpoint"), F.col("day").alias("_day"), F.col("n_events").alias("_all"))
+    same = F.col("endpoint").eqNullSafe(F.col("_endpoint")) & F.col("day").eqNullSafe(F.col("_day"))
+    return counts.filter("problem is not null").join(total, same).select(
+        "endpoint", "day", "field", "problem", "n_events", (F.col("n_events") / F.col("_all")).alias("share"))
+
+
 def label_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per request day: labelled share, share labelled within 72 hours, median delay and corrections."""
     inv = by_request(

@@ -120,6 +120,48 @@ def decode_requests(df: DataFrame, body: str = "request_body", content_type: str
     return out.select(*keep, *typed, reason.alias("bad_reason"))
 
 
+def format_problems(content_type: Column, body: Column) -> Column:
+    """What is wrong with a request body, as an array of distinct (field, problem).
+
+    ``unreadable`` (field ``(body)``, and then nothing else): null, not exactly
+    one JSON object, or a CSV line with a quote that never closes.  ``missing``:
+    a feature without a JSON key or beyond the last CSV field.  ``extra``: any
+    other JSON key, or a CSV field past the last feature (``column_15``, ...).
+    ``type``: an integer feature that is neither empty nor a 32-bit integer, in
+    or out of quotes.
+    """
+    # The JSON reader ignores what follows a value.  Only if nothing does can the body
+    # be the sole element of a list and the sole member of an object.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    member = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "map<string,map<string,string>>")
+    one_object = (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & F.try_element_at(member, F.lit("body")).isNotNull()
+    json_fields = F.map_entries(F.get(listed, F.lit(0)))
+    # A quote opens or closes a stretch in which commas do not separate fields.
+    closed = F.length(F.regexp_replace(body, '[^"]++', "")) % 2 == 0
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(',((?:[^",]++|"[^"]*+")*+)'), F.lit(1))
+    order = F.array(*[F.lit(n) for n in REQUEST_FEATURES])
+    csv_fields = F.transform(pieces, lambda text, i: F.struct(
+        F.coalesce(F.get(order, i), F.concat(F.lit("column_"), (i + 1).cast("string"))).alias("key"),
+        F.regexp_replace(text, r'(?s)\A"(.*)"\z', "$1").alias("value")))
+    is_json = is_json_body(content_type, body)
+    fields = F.when(is_json, json_fields).otherwise(csv_fields)
+
+    def problem(name: str):
+        return lambda field: F.struct(field.alias("field"), F.lit(name).alias("problem"))
+
+    keys = F.transform(fields, lambda f: f["key"])
+    integers = F.array(*[F.lit(n) for n in REQUEST_FEATURES if n in INTEGER_FEATURES])
+    wrong = F.filter(fields, lambda f: F.array_contains(integers, f["key"]) & (f["value"] != "")
+                     & ~(f["value"].rlike(r"\A[+-]?[0-9]+\z") & f["value"].try_cast("int").isNotNull()))
+    found = F.concat(
+        F.transform(F.array_except(order, keys), problem("missing")),
+        F.transform(F.array_except(keys, order), problem("extra")),
+        F.transform(F.array_distinct(F.transform(wrong, lambda f: f["key"])), problem("type")),
+    )
+    readable = F.coalesce(F.when(is_json, one_object).otherwise(closed), F.lit(False))
+    return F.when(readable, found).otherwise(F.array(problem("unreadable")(F.lit("(body)"))))
+
+
 def with_time_keys(df: DataFrame, ts: str = "event_ts") -> DataFrame:
     """Add the UTC ``date`` and ``hour`` of a timestamp, the capture table's partition keys."""
     return df.withColumn("date", F.to_date(F.col(ts))).withColumn("hour", F.hour(F.col(ts)))

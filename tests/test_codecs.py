@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -102,3 +104,31 @@ def test_long_quoted_request_field_decodes(spark):
     bodies = [(",".join(fields), "text/csv"), (",".join(fields[:-1]), "text/csv")]
     got = decode_requests(spark.createDataFrame(bodies, "request_body string, content_type string")).select("job", "bad_reason").collect()
     assert got[0].bad_reason is None and len(got[0].job) >= 119_000 and got[1].bad_reason is not None
+
+
+def test_format_problems(spark):
+    from lathe.sources.capture import format_problems
+
+    full = {n: "1" for n in REQUEST_FEATURES}
+    js = lambda **changed: json.dumps({k: v for k, v in (full | changed).items() if v != "drop"})
+    tail = [("missing", n) for n in REQUEST_FEATURES]
+    # Made-up bodies, each broken in its own way.
+    cases = [
+        ("text/csv", FEATURE_ROW, []),
+        ("text/csv", '"41",' + "x," * 9 + '"","+7",0,"a,""b"', []),
+        ("text/csv", FEATURE_ROW + ',x,"a,b"', [("extra", "column_15"), ("extra", "column_16")]),
+        ("text/csv", '4.5,"no, end', [("unreadable", "(body)")]),
+        ("text/csv", "4.5,x", [("type", "age"), *tail[2:]]),
+        ("text/csv", "", tail[1:]),
+        ("text/csv", "9999999999" + FEATURE_ROW[2:], [("type", "age")]),
+        ("text/csv", '"' + "x" * 100_000 + '"' + FEATURE_ROW[2:], [("type", "age")]),
+        (None, " " + js(age=None, campaign="", pdays=5, job={"a": [1]}), []),
+        (" Application/JSON; charset=utf-8", js(age="drop", Age=3, previous=1.5), [("missing", "age"), ("extra", "Age"), ("type", "previous")]),
+        ("application/json", "{}", tail),
+        *[("application/json", b, [("unreadable", "(body)")]) for b in
+          ("[1]", "7", "null", "", "{", js() + "]", js() + "}", js() + " x", js() + "," + js(), "[" + js() + "]", None)],
+    ]
+    df = spark.createDataFrame([(i, c, b) for i, (c, b, _) in enumerate(cases)], "i int, c string, b string")
+    rows = df.select("i", format_problems(F.col("c"), F.col("b")).alias("p")).collect()
+    for r in rows:
+        assert sorted((p.problem, p.field) for p in r.p) == sorted(cases[r.i][2]), cases[r.i][:2]

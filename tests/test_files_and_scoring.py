@@ -11,7 +11,7 @@ import zipfile
 import pytest
 
 from lathe.models.batch_inference import linear_scorer, routed_scores, score_with
-from lathe.sources.files import read_archives, read_blobs
+from lathe.sources.files import read_archived_tables, read_archives, read_blobs
 
 
 def test_archives_and_blobs(spark):
@@ -54,3 +54,23 @@ def test_routed_scores(spark):
         "seg string, feature string, level string, weight double")
     got = {(r.seg, r.x): r.prediction for r in routed_scores(rows, terms, "seg", ["x", "c"]).collect()}
     assert got == {("s1", 1.0): 2.0, ("s2", 2.0): 21.5, ("s2", None): 1.0, ("s3", 5.0): None, (None, 1.0): None, ("s4", 1.0): 0.0}
+
+
+def test_archived_tables_keep_every_character(spark):
+    folder = tempfile.mkdtemp(prefix="lathe-archives-")
+    # Made-up text with every kind of separator, in two files whose columns differ in order.
+    odd = 'a;"b"\r\n\x0c  \n'
+    with zipfile.ZipFile(os.path.join(folder, "a.zip"), "w") as z:
+        z.writestr("1.csv", 'id;text\n1;"' + odd.replace('"', '""') + '"\n2;\n3;""\n')
+        z.writestr("2.csv", 'text;id\r\n" x ";\r\n')
+        z.writestr("3.csv", "")
+    schema = spark.createDataFrame([], "id int, text string").schema
+    rows = read_archived_tables(spark, folder, schema, delimiter=";").collect()
+    assert {(r.id, r.text) for r in rows} == {(1, odd), (2, None), (3, ""), (None, " x ")} and len(rows) == 4
+
+
+def test_only_line_feeds_cut_archived_lines(spark):
+    folder = tempfile.mkdtemp(prefix="lathe-archives-")
+    with zipfile.ZipFile(os.path.join(folder, "a.zip"), "w") as z:
+        z.writestr("x.txt", "a\x0cb c\r\n\nd\re")
+    assert [r.line for r in read_archives(spark, folder).orderBy("line_no").collect()] == ["a\x0cb c", "", "d\re"]

@@ -338,3 +338,33 @@ def test_violations_equal_plain_metrics(spark, folder):
                 want[endpoint, day, name] = (pytest.approx(value), pytest.approx(bound))
     got = {(r.endpoint, str(r.day), r.metric): (r.observed, r.bound) for r in monitoring.monitor_violations(spark, folder).collect()}
     assert got == want and want
+
+
+def test_sepal_length_models_beat_half_the_variance(spark):
+    out = specimens.sepal_length_models(spark, MID)
+    usual = spark.read.parquet(os.path.join(MID, "specimens.parquet")).filter("petal_length <= 10").select("specimen_id")
+    rows = out.join(usual, "specimen_id", "left_semi").toPandas()
+    for model in ("linear", "factorised", "nearest"):
+        assert ((rows.sepal_length - rows[model]) ** 2).mean() < 0.5 * rows.sepal_length.var(ddof=0), model
+
+
+def test_replayed_requests_score_like_contacts(spark):
+    out = conversion.traffic_replay(spark, SMALL).toPandas().set_index("event_id")
+    assert out.replay_score.between(0, 1).all()
+    assert (out.changed == ((out.served_score >= 0.5) != (out.replay_score >= 0.5))).all()
+    requests = capture.decoded_good_events(spark, SMALL).filter("score is not null")
+    assert set(out.index) == {r.event_id for r in requests.select("event_id").collect()}
+    # The same features as a contact get the score of batch scoring.
+    contacts = requests.select(F.col("event_id").alias("contact_id"), *capture.REQUEST_FEATURES)
+    again = conversion.saved_model(spark, SMALL).score(conversion.with_flags(contacts)).collect()
+    assert all(out.replay_score[r.contact_id] == r.score for r in again)
+    # Any scoring function can take the model's place.
+    fixed = conversion.traffic_replay(spark, SMALL, lambda df: df.withColumn("score", F.lit(0.5)))
+    assert fixed.filter("changed != (served_score < 0.5)").count() == 0
+
+
+def test_retrained_model_beats_chance_on_later_requests(spark):
+    out = conversion.traffic_retraining(spark, MID)
+    assert out.count() == out.select("event_id").distinct().count() > 0
+    assert out.filter("new_score < 0 or new_score > 1 or new_score is null").count() == 0
+    assert evaluate.auc(out, "label", "new_score").first()["auc"] > 0.55

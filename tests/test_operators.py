@@ -269,3 +269,31 @@ def test_rising_rates_equal_the_min_max_formula(spark):
             want = max(min(rate(j, k) for k in range(i, len(own))) for j in range(i + 1))
             assert got[g, row[1]] == pytest.approx(want)
     assert rising_rates(counts.limit(0), ["g"], "score", "n", "hits").count() == 0
+
+
+def test_far_off_points_do_not_make_the_grid_coarse(spark):
+    from lathe.operators.neighbors import _first_side
+
+    rng = random.Random(3)
+    near = [(rng.random(), rng.random()) for _ in range(2000)]
+    frame = spark.createDataFrame([*near, (1000.0, 1000.0)], "a double, b double").persist()
+    # Cells from the range alone would put all 2,000 points into one.
+    assert _first_side(frame, ["a", "b"], [0.0, 0.0], 1000.0, 2001, 5) < 0.2
+
+
+def test_neighbor_means_count_every_tie(spark):
+    from lathe.operators.neighbors import neighbor_means
+
+    rng = random.Random(5)
+    train = [(float(rng.randint(0, 8)), float(rng.randint(0, 8)), rng.random()) for _ in range(150)]
+    train += [(4.0, 4.0, 2.0)] * 30 + [(900.0, 0.0, 1.0)]
+    queries = [(float(rng.randint(-1, 9)), float(rng.randint(0, 8))) for _ in range(60)] + [(500.0, 1.0), (4.0, 4.0)]
+    schema = "a double, b double, v double"
+    tdf, qdf = spark.createDataFrame(train, schema), spark.createDataFrame(queries, "a double, b double")
+    got = {(r.a, r.b): r.prediction for r in neighbor_means(tdf, qdf, ["a", "b"], "v", 5).collect()}
+    assert got.keys() == set(queries)
+    for q in queries:
+        d = sorted((round(math.dist(q, t[:2]), 6), t[2]) for t in train)
+        tied = [v for far, v in d if far <= d[4][0]]
+        assert got[q] == pytest.approx(sum(tied) / len(tied))
+    assert neighbor_means(tdf.limit(0), qdf, ["a", "b"], "v", 5).count() == 0
