@@ -2,7 +2,7 @@
 
 Trust starts at hosts with allowed pages and follows links: what a trusted host
 links to is likely good.  Distrust starts at blocked hosts and follows links
-backwards: who links to a blocked host is likely bad.
+backwards: who links to a blocked host is likely bad, however many others link there too.
 """
 
 from __future__ import annotations
@@ -41,15 +41,18 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85, shared_by: Column | None = None) -> DataFrame:
     """Personalised PageRank from several sets of seeds at once: (walk, host, value).
 
     ``edges``: (walk, source, target), ``seeds``: (walk, host), both distinct.
     Each seed starts with 1 - damping, so values do not shrink with the number
-    of hosts.  What reaches a host without links ends there.
+    of hosts.  What reaches a host without links ends there.  An edge passes on
+    ``damping`` divided by the number of edges with the same ``shared_by``, which
+    is the source unless another host is given.
     """
-    out = edges.groupBy("walk", "source").agg(F.count("target").alias("_links"))
-    edges = stored(edges.join(out, ["walk", "source"]).select("walk", "source", "target", (damping / F.col("_links")).alias("part")), "host-links")
+    edges = edges.withColumn("_by", F.col("source") if shared_by is None else shared_by)
+    out = edges.groupBy("walk", "_by").agg(F.count("target").alias("_links"))
+    edges = stored(edges.join(out, ["walk", "_by"]).select("walk", "source", "target", (damping / F.col("_links")).alias("part")), "host-links")
     start = stored(seeds.select("walk", "host", F.lit(1 - damping).alias("value")), "host-seeds")
     values = start
     for done in range(1, rounds + 1):
@@ -60,14 +63,18 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float
     return values
 
 
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, least: float = 0.01, url: str = "url", html: str = "html") -> DataFrame:
+def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str = "url", html: str = "html") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) added.
 
     A page follows the longest rule that fits.  Others are blocked if their
-    host's distrust is over its trust and at least ``least``; a host that no
-    link ties to any seed is allowed, as are pages without a host.  Hosts with
-    an allowed page are trusted; blocked are those that a block rule covers
-    from the root path.  Null pages link nowhere.
+    host's distrust is over its trust; a host that no link ties to any seed is
+    allowed, as are pages without a host.  Hosts with an allowed page are
+    trusted; blocked are those that a block rule covers from the root path.
+    Null pages link nowhere.
+
+    In both directions a link counts as its share of all links of the host that
+    has it.  So distrust is the mean over what a host links to, and stays the
+    same when more hosts link to the same blocked one.
     """
     host, path = host_and_path(F.col(url))
     named = pages.select(*[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")], host.alias("host"), path.alias("path"))
@@ -79,8 +86,9 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, least: flo
     links = stored(links.select("host", ascii_lower(F.col("_to")).alias("to")).filter("host != to").distinct(), "links")
     edges = links.select(F.lit("trust").alias("walk"), F.col("host").alias("source"), F.col("to").alias("target")).union(
         links.select(F.lit("distrust"), "to", "host"))
-    values = spread(edges, seeds).groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("walk") == w, F.col("value"))), F.lit(0.0)).alias(w) for w in ("trust", "distrust")])
-    bad = values.filter((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= least)).select("host", F.lit(True).alias("_bad"))
+    linking = F.when(F.col("walk") == "trust", F.col("source")).otherwise(F.col("target"))
+    values = spread(edges, seeds, shared_by=linking).groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("walk") == w, F.col("value"))), F.lit(0.0)).alias(w) for w in ("trust", "distrust")])
+    bad = values.filter(F.col("distrust") > F.col("trust")).select("host", F.lit(True).alias("_bad"))
     by_rule = F.when(F.col("rule").isin(allowed), "allow").when(F.col("rule").isNotNull(), "block")
     return judged.join(bad, "host", "left").select(
         *judged.columns, F.coalesce(by_rule, F.when(F.col("_bad"), "block"), F.lit("allow")).alias("verdict"))

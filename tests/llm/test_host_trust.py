@@ -38,6 +38,15 @@ def test_who_links_to_blocked_hosts_is_blocked(spark):
     assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block"}
 
 
+def test_a_blocked_host_with_many_linkers_blocks_them_all(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
+    # Some also have other links, or a little trust.
+    pages = [(i, f"http://h{i}.com/", link("bad.net", *[f"other{k}.com" for k in range(i % 20)])) for i in range(400)]
+    pages += [(400, "http://bad.net/", ""), (401, "http://good.org/fr/", link("h0.com", *[f"fine{k}.com" for k in range(9)])), (402, "http://fine1.com/", "")]
+    found = {r.page_id: r.verdict for r in judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == dict.fromkeys(range(401), "block") | {401: "allow", 402: "allow"}
+
+
 def test_spread_is_personalised_pagerank(spark):
     rng = np.random.default_rng(0)
     links = np.unique(rng.integers(0, 12, (40, 2)), axis=0)
