@@ -69,8 +69,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str =
     A page follows the longest rule that fits.  Others are blocked if their
     host's distrust is over its trust; a host that no link ties to any seed is
     allowed, as are pages without a host.  Hosts with an allowed page are
-    trusted; blocked are those that a block rule covers from the root path.
-    Null pages link nowhere.
+    trusted; blocked are those that a block rule covers from the root path,
+    with pages here or only linked to.  Null pages link nowhere.
 
     In both directions a link counts as its share of all links of the host that
     has it.  So distrust is the mean over what a host links to, and stays the
@@ -81,9 +81,11 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str =
     judged = named.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     kind = {rule: verdict for verdict, rule in rules}
     allowed, whole = [r for r, v in kind.items() if v == "allow"], [r for r, v in kind.items() if v == "block" and r.endswith("/") and r.count("/") == 1]
-    seeds = judged.filter(F.col("rule").isin(allowed + whole)).select(F.when(F.col("rule").isin(allowed), "trust").otherwise("distrust").alias("walk"), "host").distinct()
+    seeds = judged.filter(F.col("rule").isin(allowed + whole)).select(F.when(F.col("rule").isin(allowed), "trust").otherwise("distrust").alias("walk"), "host")
     links = judged.filter("host != ''").select("host", F.explode(F.array_distinct(F.regexp_extract_all(F.col(html), F.lit(LINKED), F.lit(1)))).alias("_to"))
     links = stored(links.select("host", ascii_lower(F.col("_to")).alias("to")).filter("host != to").distinct(), "links")
+    targets = links.filter(fitting_rule(F.col("to"), F.lit("/"), rules).isin(whole)).select(F.lit("distrust").alias("walk"), F.col("to").alias("host"))
+    seeds = seeds.union(targets).distinct()
     edges = links.select(F.lit("trust").alias("walk"), F.col("host").alias("source"), F.col("to").alias("target")).union(
         links.select(F.lit("distrust"), "to", "host"))
     linking = F.when(F.col("walk") == "trust", F.col("source")).otherwise(F.col("target"))

@@ -47,6 +47,12 @@ def test_a_blocked_host_with_many_linkers_blocks_them_all(spark):
     assert found == dict.fromkeys(range(401), "block") | {401: "allow", 402: "allow"}
 
 
+def test_blocked_hosts_without_pages_count(spark):
+    pages = [(1, "http://farm.com/", '<a href="http://Never.Seen.net/en/x">x</a>'), (2, "http://up.com/", '<a href="//farm.com">x</a>'), (3, "http://fine.com/", '<a href="http://example.com/de/">x</a>')]
+    found = {r.page_id: r.verdict for r in judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_spread_is_personalised_pagerank(spark):
     rng = np.random.default_rng(0)
     links = np.unique(rng.integers(0, 12, (40, 2)), axis=0)
