@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in training sequences."""
+    """Token pieces of all documents with their ids and their places in training sequences."""
     return jobs.pack_documents(docs)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lathe.llm import (
     fertility, host_trust, language, learned_index, mixing, packing, pii, quality_net, secret_scan, simhash, spans, tokens,
 )
+from lathe.llm.common import stored
 from lathe.sources.tables import read_table
 
 
@@ -23,13 +24,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per piece, with a checksum of its ids and its place in a sequence.
     """
-    return pack_documents(read_table(spark, folder, "documents"))
+    pieces = document_pieces(read_table(spark, folder, "documents"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), ["doc_id", "piece", "ids_crc32"])
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def document_pieces(docs: DataFrame) -> DataFrame:
     pieces = tokens.token_pieces(docs.select("doc_id", "text"), vocabulary("word_bpe_49k.json"))
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(pieces.withColumn("piece", F.col("piece").cast("int")), ["doc_id", "piece", "ids_crc32"])
+    return pieces.withColumn("piece", F.col("piece").cast("int"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Token pieces with their ``ids`` (little-endian unsigned 32-bit) and places: all that the sequences are built from."""
+    pieces = stored(document_pieces(docs).withColumn("_id", F.monotonically_increasing_id()), "token-pieces")
+    # Places are found without the ids, which are by far the largest column and so move only once.
+    narrow = pieces.select("_id", "doc_id", "piece", "length", F.crc32("ids").alias("_digest"))
+    places = packing.pack(narrow, ["doc_id", "piece", "_digest"]).select("_id", "sequence_id", "offset")
+    return pieces.join(places, "_id").drop("_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

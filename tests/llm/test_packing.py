@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lathe.llm import jobs
@@ -42,7 +43,7 @@ def test_packs_every_id_of_every_document(spark, small_dir):
 
 
 def test_odd_rows(odd_docs, no_docs):
-    rows = jobs.pack_documents(odd_docs).collect()
+    rows = jobs.pack_documents(odd_docs).withColumn("ids_crc32", F.crc32("ids")).collect()
     check_packed([(r.doc_id, r.text) for r in odd_docs.collect()], rows)
     assert jobs.pack_documents(no_docs).count() == 0
 
