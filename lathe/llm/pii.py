@@ -93,19 +93,20 @@ def features(proposed: DataFrame) -> DataFrame:
 def accepted(proposed: DataFrame, most: int = 5000, precision: float = 0.95) -> DataFrame:
     """The proposals that touch no known span and that the trees accept.
 
-    The trees see at most ``most`` proposals of each class; half as many more set
-    the threshold.  Without examples of both classes nothing is accepted.
+    A third of all proposals, chosen by a hash, sets the threshold, so precision
+    is that on the table's own mix of classes.  Of the others the trees see at
+    most ``most`` of each class.  Without examples of both nothing is accepted.
     """
     described = features(proposed).withColumn("label", F.col("known").cast("double"))
+    held_out = F.pmod(F.xxhash64(F.lit("held out"), "value", "before"), F.lit(3)) == 0
     order = Window.partitionBy("label").orderBy(F.xxhash64("value", "before"), "value", "before", "start")
-    sample = stored(described.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= most + most // 2).select("features", "label", "_n"), "proposals")
-    fit_on, hold = sample.filter(F.col("_n") % 3 != 0), sample.filter(F.col("_n") % 3 == 0)
+    fit_on = stored(described.filter(~held_out).withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= most).select("features", "label"), "proposals")
     if fit_on.select("label").distinct().count() < 2:
         return proposed.limit(0)
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(fit_on)
     chance = F.round(vector_to_array("probability")[1], 3)
     # At most 1001 rows, one for each rounded probability.
-    curve = model.transform(hold).groupBy(chance.alias("p")).agg(F.sum("label").alias("right"), F.count("label").alias("all")).orderBy(F.desc("p")).collect()
+    curve = model.transform(described.filter(held_out)).groupBy(chance.alias("p")).agg(F.sum("label").alias("right"), F.count("label").alias("all")).orderBy(F.desc("p")).collect()
     threshold, right, every = 2.0, 0.0, 0
     for row in curve:
         right, every = right + row["right"], every + row["all"]
