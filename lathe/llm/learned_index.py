@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 
 from lathe.llm.common import stored
 
-#: Rows that are compared at once; larger parts are split into several tasks.
+#: Rows, and queries, that are compared at once; larger parts are split into several tasks.
 BLOCK = 20_000
 
 
@@ -163,12 +163,21 @@ def nearest(vectors: DataFrame, wanted: Column, key: str = "vec_id", vector: str
     placed = stored(units.filter(F.octet_length("unit") == width).withColumn("parts", ranked_parts("unit")), "placed")
     copies = Window.partitionBy("unit").orderBy("id")
     rows = placed.withColumn("_n", F.row_number().over(copies)).filter(F.col("_n") <= most + 1).select("id", "unit", F.col("parts")[0].alias("part"))
-    # One row for each part.
-    blocks = {r["part"]: -(-r["count"] // BLOCK) for r in rows.groupBy("part").count().collect()}
-    split = F.element_at(F.create_map(*[F.lit(x).cast("int") for pair in (blocks or {0: 1}).items() for x in pair]), F.col("part"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), split).cast("int"))
     queries = placed.filter("wanted").select("id", "unit", F.explode("parts").alias("part"))
-    queries = queries.select("id", "unit", "part", F.explode(F.sequence(F.lit(0), F.coalesce(split, F.lit(1)) - 1)).alias("block"))
+
+    def blocks(members: DataFrame) -> Column:
+        """Into how many blocks the members of a row's part are split."""
+        # One row for each part.
+        counts = {r["part"]: -(-r["count"] // BLOCK) for r in members.groupBy("part").count().collect()}
+        return F.coalesce(F.element_at(F.create_map(*[F.lit(x).cast("int") for pair in (counts or {0: 1}).items() for x in pair]), F.col("part")), F.lit(1))
+
+    # Each block of rows meets each block of queries of its part in a group of its own.
+    row_blocks, query_blocks = blocks(rows), blocks(queries)
+    own = lambda split: F.pmod(F.xxhash64("id"), split).cast("int")
+    every = lambda split: F.explode(F.sequence(F.lit(0), split - 1))
+    rows = rows.select("id", "unit", "part", own(row_blocks).alias("block"), every(query_blocks).alias("query_block"))
+    queries = queries.select("id", "unit", "part", every(row_blocks).alias("block"), own(query_blocks).alias("query_block"))
+    group = ["part", "block", "query_block"]
 
     def compare(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or queries.empty:
@@ -176,6 +185,6 @@ def nearest(vectors: DataFrame, wanted: Column, key: str = "vec_id", vector: str
         matrix = lambda units: np.frombuffer(b"".join(units)).reshape(-1, width // 8)
         return best_in_block(rows["id"].to_numpy(), matrix(rows["unit"]), queries["id"].to_numpy(), matrix(queries["unit"]), most)
 
-    found = rows.groupBy("part", "block").cogroup(queries.groupBy("part", "block")).applyInPandas(compare, "query_id long, vec_id long, score double")
+    found = rows.groupBy(*group).cogroup(queries.groupBy(*group)).applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")

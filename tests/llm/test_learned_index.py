@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from lathe.llm import jobs
+from lathe.llm import jobs, learned_index
 from lathe.llm.learned_index import balanced_parts, graph, nearest
 
 
@@ -53,6 +53,20 @@ def test_clusters_need_few_parts_and_ties_go_to_small_ids(spark):
     assert [i for i, _ in found[2500]] == [1999, 2000, 2001, 2002, 2003]
 
 
+def test_rows_and_queries_are_compared_in_blocks(spark, monkeypatch):
+    def bounded(ids, rows, query_ids, queries, most, compare=learned_index.best_in_block):
+        if max(len(ids), len(query_ids)) > 300:
+            raise ValueError(f"{len(ids)} rows and {len(query_ids)} queries at once")
+        return compare(ids, rows, query_ids, queries, most)
+
+    monkeypatch.setattr(learned_index, "BLOCK", 200)
+    monkeypatch.setattr(learned_index, "best_in_block", bounded)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(2).normal(size=(1500, 8)))]
+    found = answers(nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), parts=1).collect())
+    expected = truth(rows, lambda i: True)
+    assert found.keys() == expected.keys() and recall(found, expected) == 1
+
+
 def test_parts_are_balanced():
     vectors = np.random.default_rng(1).normal(size=(1000, 8))
     sizes = np.bincount(balanced_parts(graph(vectors, 10), vectors, 8), minlength=8)
