@@ -45,6 +45,9 @@ BANDS: Mapping[str, Band] = {
     "fr": Band(1.85, 3.1),
     "es": Band(1.81, 3.2),
 }
+#: Rates of short texts vary more, and one number in them breaks into many tokens.  The limits on
+#: tokens give way by the square of SHORT / tokens, at most by MOST_GIVEN: 20% up to 179 tokens, 4% at 400, under 1% from 800.
+SHORT, MOST_GIVEN = 80, 0.2
 #: For other languages, by script: Latin text, and text that is mostly not Latin, which may fall back to bytes.
 LATIN, OTHER = Band(1.5, 3.5), Band(0.25, math.inf, 1.0)
 
@@ -128,11 +131,12 @@ def text_measures(text: Column, model_file: str) -> Column:
 
 
 def inside(measured: Column, language: Column, bands: Mapping[str, Band] = BANDS) -> Column:
-    """Whether a text keeps to the band of its language, or else of its script."""
+    """Whether a text keeps to the band of its language, or else of its script; bands are wider for short texts."""
+    counted = 1 - F.least(F.pow(SHORT / F.greatest(measured["n_tokens"], F.lit(1)), F.lit(2)), F.lit(MOST_GIVEN))
 
     def keeps(band: Band) -> Column:
         return (
-            (measured["chars_per_token"] >= band.least_chars_per_token) & (measured["tokens_per_word"] <= band.most_tokens_per_word)
+            (measured["chars_per_token"] >= band.least_chars_per_token * counted) & (measured["tokens_per_word"] * counted <= band.most_tokens_per_word)
             & (measured["byte_share"] <= band.most_byte_share) & (measured["token_entropy"] >= band.least_entropy)
         )
 

@@ -45,6 +45,15 @@ def test_counts_and_verdicts(spark, small_dir):
     assert np.mean(clean) > 0.97 and np.mean(junk) < 0.3
 
 
+def test_short_clean_texts_are_kept(spark, small_dir):
+    folder = f"{small_dir}/../sf0.1"
+    rows = jobs.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality"), "doc_id").filter("not base_failed").collect()
+    for least, below in ((20, 60), (60, 200), (200, 10**9)):
+        clean = [r.kept for r in rows if r.quality == 1 and least <= r.n_words < below]
+        assert len(clean) > 100 and np.mean(clean) > 0.995, (least, below)
+    assert np.mean([r.kept for r in rows if r.quality == 0]) < 0.5
+
+
 def test_odd_rows(odd_docs, no_docs):
     check([(r.doc_id, r.text) for r in odd_docs.collect()], judge(odd_docs, MODEL).select("doc_id", "quality.*").collect())
     assert judge(no_docs, MODEL).count() == 0
