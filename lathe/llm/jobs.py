@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.llm import (
-    fertility, host_trust, language, learned_index, mixing, packing, pii, quality_net, secret_scan, simhash, spans, tokens,
+    fertility, host_trust, language, learned_index, merkle, mixing, packing, pii, quality_net, secret_scan, simhash, spans, tokens,
 )
 from lathe.llm.common import stored
 from lathe.sources.tables import read_table
@@ -106,3 +106,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by rule or by the links of its host."""
     return host_trust.judge(read_table(spark, folder, "pages")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the hash tree of its source, tried on a copy that has lost line breaks.
+
+    Documents with an even checksum of their id are copied without line breaks, so
+    those that had any must fail.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, folder, "documents").select(*columns)
+    lossy = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = F.when(lossy, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    listed, found = merkle.leaf_digest([F.col(c) for c in columns]), merkle.leaf_digest([*map(F.col, columns[:-1]), copied])
+    proved = merkle.verify(docs.select("doc_id", "source", listed.alias("listed"), found.alias("found")), "source", "doc_id", "listed", "found")
+    return proved.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
