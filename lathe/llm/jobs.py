@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.llm import (
-    fertility, host_trust, language, learned_index, merkle, mixing, packing, pii, quality_net, secret_scan, simhash, spans, tokens,
+    fertility, host_trust, kd_shards, language, learned_index, merkle, mixing, packing, pii, quality_net, secret_scan, simhash, spans, tokens,
 )
 from lathe.llm.common import stored
 from lathe.sources.tables import read_table
@@ -121,3 +121,12 @@ def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
     listed, found = merkle.leaf_digest([F.col(c) for c in columns]), merkle.leaf_digest([*map(F.col, columns[:-1]), copied])
     proved = merkle.verify(docs.select("doc_id", "source", listed.alias("listed"), found.alias("found")), "source", "doc_id", "listed", "found")
     return proved.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes; like sources, languages and lengths lie together."""
+    docs = read_table(spark, folder, "documents")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    sized = docs.select("doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = kd_shards.shard(sized, "size", 16, ["n_chars"], ["source", "lang"], ["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

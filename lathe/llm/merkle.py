@@ -47,9 +47,11 @@ def leaf_digest(values: Sequence[Column]) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
-def with_places(leaves: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+def with_places(leaves: DataFrame, group: str, order: Sequence[str]) -> tuple[DataFrame, int, int]:
     """Add ``group_no`` (rank of the group, null first), ``total`` (its rows) and ``position`` (place in it by ``order``).
 
+    Also returns the size of the largest group and the number of groups.
+
     The table is dealt out by ranges of group and order, so a large group is
     numbered by many tasks; a range starts where the ranges before it end.
     """
@@ -65,10 +67,12 @@ def with_places(leaves: DataFrame, group: str, order: Sequence[str]) -> DataFram
         F.col("_first").alias("_at"), F.coalesce(F.sum("_n").over(Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     numbers = firsts.join(before, F.col("_first") == F.col("_at")).select(
         F.col("_group").alias("_of"), (F.col("_before") + F.row_number().over(Window.partitionBy("_first").orderBy("_group")) - 1).alias("group_no"))
-    parts = parts.join(numbers, same([F.col("_group")], [F.col("_of")]))
+    parts = stored(parts.join(numbers, same([F.col("_group")], [F.col("_of")])).drop("_of"), "merkle-numbered")
+    size = parts.agg(F.coalesce(F.max("total"), F.lit(0)).alias("largest"), F.coalesce(F.max("group_no") + 1, F.lit(0)).alias("groups")).first()
     joined = ranges.join(parts, same([F.col(group), F.col("_range")], [F.col("_group"), F.col("_part")]))
     inside = Window.partitionBy("group_no", "_range").orderBy(*order)
-    return joined.select(*leaves.columns, "group_no", "total", (F.col("_start") + F.row_number().over(inside) - 1).alias("position"))
+    placed = joined.select(*leaves.columns, "group_no", "total", (F.col("_start") + F.row_number().over(inside) - 1).alias("position"))
+    return placed, size["largest"], size["groups"]
 
 
 def risen(nodes: DataFrame, name: str) -> DataFrame:
@@ -107,16 +111,15 @@ def named(group: Column, height: int, position: Column) -> Column:
     return F.concat_ws("/", group, F.lit(height), position)
 
 
-def tree(leaves: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+def tree(leaves: DataFrame, largest: int, groups: int) -> tuple[DataFrame, DataFrame, str]:
     """Leaves with their parents, all higher nodes with theirs, and the root.
 
     ``leaves`` has group_no, total, position, digest and row.  Each step of the
     loop joins 729 nodes to one, so ten billion leaves take four.
     """
-    size = leaves.agg(F.max("total").alias("largest"), F.max("group_no").alias("last")).first()
     bottom, ends, nodes = None, [], []
     root, no_row = "", F.lit(None).cast("int").alias("row")
-    for top_tree, largest in ((False, size["largest"] or 0), (True, (size["last"] or 0) + 1)):
+    for top_tree, largest in ((False, largest), (True, groups)):
         if top_tree:
             subroots = ends[0]
             for more in ends[1:]:
@@ -160,8 +163,9 @@ def verify(rows: DataFrame, group: str, order: str, leaf: str, found: str) -> Da
     spark = rows.sparkSession
     narrow = stored(rows.select(F.col(group).alias("group"), F.col(order).alias("order"), F.col(leaf).alias("leaf"), F.col(found).alias("found"),
                                 F.monotonically_increasing_id().alias("id")), "merkle-leaves")
-    placed = with_places(narrow, "group", ["order", "leaf", "id"])
-    leaves, nodes, root = tree(placed.select("group_no", "total", "position", F.col("leaf").alias("digest"), F.struct("group", "order", "found").alias("row")))
+    placed, largest, groups = with_places(narrow, "group", ["order", "leaf", "id"])
+    placed = placed.select("group_no", "total", "position", F.col("leaf").alias("digest"), F.struct("group", "order", "found").alias("row"))
+    leaves, nodes, root = tree(placed, largest, groups)
     leaves = leaves.select(F.struct(F.col("group").alias(group), F.col("order").alias(order)).alias("row"), "leaf", "found", "path", "parent")
     limit = spark.conf.get(ROW_LIMIT, None)
     spark.conf.set(ROW_LIMIT, "-1")
