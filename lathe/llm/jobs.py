@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lathe.llm import (
     fertility, host_trust, kd_shards, language, learned_index, merkle, mixing, packing, pii, quality_net, secret_scan, simhash, spans, tokens,
+    vector_codes,
 )
 from lathe.llm.common import stored
 from lathe.sources.tables import read_table
@@ -130,3 +131,10 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     sized = docs.select("doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     placed = kd_shards.shard(sized, "size", 16, ["n_chars"], ["source", "lang"], ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as codes of 16 bytes, with their error and that of their label."""
+    codes, books = vector_codes.encode(read_table(spark, folder, "embeddings"), "embedding")
+    digest = F.lit(vector_codes.digest(books) if books else None).cast("string")
+    return vector_codes.with_label_error(codes).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
