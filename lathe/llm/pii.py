@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lathe.llm.common import stored
-from lathe.llm.spans import FOUND, SPANS, as_spans, located
+from lathe.llm.spans import FOUND, SPANS, as_spans, bound, cut, in_pieces, located, running
 
 #: An address starts where a run of its characters starts, or where the match before it ended.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -61,18 +61,25 @@ def fixed_formats(text: Column) -> dict[str, Column]:
 
 def proposals(text: Column, known: Column) -> Column:
     """Proposed spans with their surroundings, and whether they touch a known span."""
-    found = F.concat(*[located(text, p) for p in PROPOSALS])
+    found = F.filter(F.concat(*[located(text, p) for p in PROPOSALS]), lambda m: F.length(m["value"]) >= 6)
 
-    def described(m: Column) -> Column:
-        from_ = F.greatest(m["start"] - AROUND, F.lit(0))
-        return F.struct(
+    def taken(spans: Column) -> Column:
+        """A text as long as ``text`` up to the last known span, with a 1 wherever one lies."""
+        ends = F.concat(F.array(F.lit(0).cast("bigint")), running(F.transform(spans, lambda s: s["end"]), F.greatest))
+        return F.array_join(F.zip_with(spans, F.slice(ends, F.lit(1), F.size(spans)), lambda s, at: F.concat(
+            F.repeat(F.lit("0"), F.greatest(s["start"] - at, F.lit(0)).cast("int")), F.repeat(F.lit("1"), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0)).cast("int")))), "")
+
+    def described(whole: Column) -> Column:
+        size = whole["length"]
+        return F.transform(whole["found"], lambda m: F.struct(
             m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
-            F.substring(text, (from_ + 1).cast("int"), (m["start"] - from_).cast("int")).alias("before"),
-            F.substring(text, (m["end"] + 1).cast("int"), F.lit(AROUND)).alias("after"),
-            F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])).alias("known"),
-        )
+            cut(whole["pieces"], F.greatest(m["start"] - AROUND, F.lit(0)), m["start"]).alias("before"),
+            cut(whole["pieces"], m["end"], F.least(m["end"] + AROUND, size)).alias("after"),
+            F.contains(cut(whole["taken"], m["start"], m["end"]), F.lit("1")).alias("known"),
+        ))
 
-    return F.transform(F.filter(found, lambda m: F.length(m["value"]) >= 6), described)
+    whole = F.struct(found.alias("found"), in_pieces(text).alias("pieces"), in_pieces(bound(F.array_sort(known), taken)).alias("taken"), F.char_length(text).cast("bigint").alias("length"))
+    return F.when(F.size(found) > 0, bound(whole, described)).otherwise(F.array())
 
 
 def features(proposed: DataFrame) -> DataFrame:
