@@ -70,11 +70,20 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], slo
     return joined.select(*df.columns, (F.col("_start") + F.row_number().over(inside) - 1).alias("_position"))
 
 
-def bounded_sample(labelled: DataFrame, label: str, key: str, most: int, seed: int = 1) -> DataFrame:
-    """At most ``most`` rows of each value of ``label``, chosen by a seeded hash of ``key``.
+#: Rows of a group that a ranked window keeps before its shuffle; Spark trims early only up to 1,000.
+TRIMMED = 999
 
-    Give it narrow rows: it sorts by the hash inside each task and sends at
-    most ``most`` rows of a label on, so a common label gathers nowhere.
+
+def bounded_sample(labelled: DataFrame, label: str, keys: Sequence[str], most: int, seed: int = 1) -> DataFrame:
+    """At most ``most`` rows of each value of ``label``, chosen by a seeded hash of ``keys``.
+
+    A label is first dealt into parts that expect half of TRIMMED rows of the
+    sample each.  Tasks send no more than TRIMMED rows of a part on, so a
+    common label gathers nowhere.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), key), key)
-    return labelled.filter(F.col(label).isNotNull()).withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= most).drop("_n")
+    hashed = labelled.filter(F.col(label).isNotNull()).withColumn("_hash", F.xxhash64(F.lit(seed), *keys))
+    parts = hashed.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed + 1), *keys), F.lit(2 * most // TRIMMED + 1)))
+    for group, limit in (([label, "_part"], min(most, TRIMMED)), ([label], most)):
+        order = Window.partitionBy(*group).orderBy("_hash", *keys)
+        parts = parts.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= limit)
+    return parts.drop("_hash", "_part", "_n")

@@ -79,10 +79,12 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str =
     host, path = host_and_path(F.col(url))
     named = pages.select(*[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")], host.alias("host"), path.alias("path"))
     judged = named.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    # Links name hosts without user and port.
+    sited = judged.withColumn("_site", F.regexp_extract("host", r"([^@:]*)(?::[0-9]*)?$", 1))
     kind = {rule: verdict for verdict, rule in rules}
     allowed, whole = [r for r, v in kind.items() if v == "allow"], [r for r, v in kind.items() if v == "block" and r.endswith("/") and r.count("/") == 1]
-    seeds = judged.filter(F.col("rule").isin(allowed + whole)).select(F.when(F.col("rule").isin(allowed), "trust").otherwise("distrust").alias("walk"), "host")
-    links = judged.filter("host != ''").select("host", F.explode(F.array_distinct(F.regexp_extract_all(F.col(html), F.lit(LINKED), F.lit(1)))).alias("_to"))
+    seeds = sited.filter(F.col("rule").isin(allowed + whole)).select(F.when(F.col("rule").isin(allowed), "trust").otherwise("distrust").alias("walk"), F.col("_site").alias("host"))
+    links = sited.filter("_site != ''").select(F.col("_site").alias("host"), F.explode(F.array_distinct(F.regexp_extract_all(F.col(html), F.lit(LINKED), F.lit(1)))).alias("_to"))
     links = stored(links.select("host", ascii_lower(F.col("_to")).alias("to")).filter("host != to").distinct(), "links")
     targets = links.filter(fitting_rule(F.col("to"), F.lit("/"), rules).isin(whole)).select(F.lit("distrust").alias("walk"), F.col("to").alias("host"))
     seeds = seeds.union(targets).distinct()
@@ -90,7 +92,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str =
         links.select(F.lit("distrust"), "to", "host"))
     linking = F.when(F.col("walk") == "trust", F.col("source")).otherwise(F.col("target"))
     values = spread(edges, seeds, shared_by=linking).groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("walk") == w, F.col("value"))), F.lit(0.0)).alias(w) for w in ("trust", "distrust")])
-    bad = values.filter(F.col("distrust") > F.col("trust")).select("host", F.lit(True).alias("_bad"))
+    bad = values.filter(F.col("distrust") > F.col("trust")).select(F.col("host").alias("_site"), F.lit(True).alias("_bad"))
     by_rule = F.when(F.col("rule").isin(allowed), "allow").when(F.col("rule").isNotNull(), "block")
-    return judged.join(bad, "host", "left").select(
+    return sited.join(bad, "_site", "left").select(
         *judged.columns, F.coalesce(by_rule, F.when(F.col("_bad"), "block"), F.lit("allow")).alias("verdict"))

@@ -32,9 +32,10 @@ def dictionaries(docs: DataFrame, key: str = "doc_id", text: str = "text", langu
     Lines that several of these documents share (licences, quoted passages)
     say little about a language and are left out.
     """
-    chosen = bounded_sample(docs.select(F.col(key).alias("_key"), F.col(language).alias("_language")).distinct(), "_language", "_key", texts)
-    # At most ``texts`` rows for each language.
-    rows = docs.join(F.broadcast(chosen), (docs[key] == F.col("_key")) & (docs[language] == F.col("_language"))).select("_language", F.col(text)).collect()
+    chosen = bounded_sample(docs.select(F.col(key).alias("_key"), F.col(language).alias("_language")).distinct(), "_language", ["_key"], texts)
+    # One row for each chosen document, even if its key is repeated.
+    rows = docs.join(F.broadcast(chosen), (docs[key] == F.col("_key")) & (docs[language] == F.col("_language"))).groupBy("_key", "_language").agg(
+        F.min(text).alias("_text")).select("_language", "_text").collect()
     lines: dict[str, list[bytes]] = defaultdict(list)
     for name, value in sorted(rows, key=lambda r: (r[0], r[1] or "")):
         lines[name] += {letters(line) for line in (value or "").split("\n")} - {b""}

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lathe.llm.common import stored
+from lathe.llm.common import bounded_sample, stored
 from lathe.llm.spans import FOUND, SPANS, as_spans, bound, cut, in_pieces, located, running
 
 #: An address starts where a run of its characters starts, or where the match before it ended.
@@ -106,8 +106,7 @@ def accepted(proposed: DataFrame, most: int = 5000, precision: float = 0.95) ->
     """
     described = features(proposed).withColumn("label", F.col("known").cast("double"))
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "value", "before"), F.lit(3)) == 0
-    order = Window.partitionBy("label").orderBy(F.xxhash64("value", "before"), "value", "before", "start")
-    fit_on = stored(described.filter(~held_out).withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= most).select("features", "label"), "proposals")
+    fit_on = stored(bounded_sample(described.filter(~held_out), "label", ["value", "before", "start"], most).select("features", "label"), "proposals")
     if fit_on.select("label").distinct().count() < 2:
         return proposed.limit(0)
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(fit_on)

@@ -137,9 +137,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "
     ``docs`` and ``labels`` share ``key``; rows with a null key or label do not count.
     """
     marks = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).filter("_key is not null and _label in (0, 1)")
-    chosen = bounded_sample(marks.distinct(), "_label", "_key", most)
-    # At most twice ``most`` rows.
-    rows = docs.join(F.broadcast(chosen), docs[key] == F.col("_key")).select("_key", "_label", F.col(text).alias("_text")).collect()
+    chosen = bounded_sample(marks.distinct(), "_label", ["_key"], most)
+    # At most twice ``most`` rows, even if documents share a key.
+    rows = docs.join(F.broadcast(chosen), docs[key] == F.col("_key")).groupBy("_key", "_label").agg(F.min(text).alias("_text")).collect()
     rows.sort(key=lambda r: (r[0], r[1], r[2] or ""))
     return train([(r[2] or "").encode("utf-8", "replace") for r in rows], np.array([r[1] for r in rows], np.int64))
 

@@ -131,14 +131,15 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
 
     Null and empty texts have none.  Spans of different kinds may overlap.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(text))
-    listed = candidates(keyed.select(F.col("_key").alias("key"), F.col(text).alias("text")), rules)
+    # The rest of a row travels as one column, so no name can clash.
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "secrets"]).alias("_row"), docs[text].alias("_text"), F.xxhash64(docs[text]).alias("_key"))
+    listed = candidates(keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text")), rules)
     joined = keyed.join(listed, F.col("_key") == F.col("key"), "left")
     spans = []
     for number, rule in enumerate(rules):
-        found = matches(F.col(text), rule)
+        found = matches(F.col("_text"), rule)
         if mandatory_trigrams(rule.pattern):
             found = F.when(F.array_contains("_rules", number), found).otherwise(F.array().cast(FOUND))
         spans.append(as_spans(found, rule.kind, number))
     every = F.coalesce(F.array_sort(F.concat(*spans)), F.array().cast(SPANS))
-    return joined.select(*[docs[c] for c in docs.columns if c != "secrets"], every.alias("secrets"))
+    return joined.select("_row.*", every.alias("secrets"))

@@ -33,7 +33,7 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        if word[-1:] in (".", ",") and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = array.array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()

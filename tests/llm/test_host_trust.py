@@ -53,6 +53,13 @@ def test_blocked_hosts_without_pages_count(spark):
     assert found == {1: "block", 2: "block", 3: "allow"}
 
 
+def test_hosts_with_a_port_meet_their_links(spark):
+    link = lambda host: f'<a href="http://{host}/x">x</a>'
+    pages = [(1, "http://user@farm.com:8080/", link("bad.net:81")), (2, "http://up.com/", link("farm.com:8080")), (3, "http://fine.com:/", link("far.com"))]
+    found = {r.page_id: (r.host, r.verdict) for r in judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: ("user@farm.com:8080", "block"), 2: ("up.com", "block"), 3: ("fine.com:", "allow")}
+
+
 def test_spread_is_personalised_pagerank(spark):
     rng = np.random.default_rng(0)
     links = np.unique(rng.integers(0, 12, (40, 2)), axis=0)

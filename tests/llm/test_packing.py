@@ -48,6 +48,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert jobs.pack_documents(no_docs).count() == 0
 
 
+def test_letters_that_grow_in_lower_case(spark):
+    docs = spark.createDataFrame([(1, "Σ İ. ΣΑΣ. İİ, i̇."), (2, "İ.")], "doc_id long, text string")
+    check_packed([(r.doc_id, r.text) for r in docs.collect()], jobs.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids")).collect())
+
+
 def test_plan_keeps_to_every_capacity():
     rng = np.random.default_rng(3)
     lengths, counts = np.arange(1, 101), rng.integers(0, 9, 100)
