@@ -12,7 +12,8 @@ from lathe.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return fertility.judge(docs, jobs.vocabulary("piece_bpe_32k.model")).filter("quality.kept").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("_row"), "text", "lang")
+    return fertility.judge(rows, jobs.vocabulary("piece_bpe_32k.model")).filter("quality.kept").select("_row.*")
 
 
 def with_row(docs: DataFrame) -> DataFrame:
@@ -29,8 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret replaced by its kind."""
-    clean = secret_scan.scan(docs).withColumn("text", spans.redacted(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("_row"), "text")
+    clean = secret_scan.scan(rows).select("_row", spans.redacted(F.col("text"), F.col("secrets")).alias("text"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*[new.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
