@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from lathe.functions.scalar import threshold
 from lathe.operators import bias, evaluate
 from lathe.operators.calibrate import rising_rates
+from lathe.operators.flip import flip_test as flips
 from lathe.operators.labels import final_labels, first_labels
 from lathe.operators.ordered import exact_quantiles
 from lathe.session import materialize, workspace
-from lathe.sources.capture import decode_requests, format_problems, response_score
+from lathe.sources.capture import REQUEST_FEATURES, decode_capture, decode_requests, format_problems, good_events, response_score
 from lathe.sources.codecs import read_jsonl, write_jsonl
 from lathe.sources.tables import read_table
 
@@ -92,6 +93,13 @@ def prediction_bias_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bias.prediction_bias(scored.filter(F.col("job").isNotNull()), F.col("label"), F.col("pred"), "job")
 
 
+def flip_test(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per endpoint: how many requesters aged 60 or more would get the other decision by the vote of the most similar younger ones."""
+    events = good_events(decode_capture(distinct_events(read_table(spark, sf_dir, "invocations", spread=True))))
+    scored = events.filter(F.col("score").isNotNull()).withColumn("pred", threshold("score"))
+    return flips(scored, F.col("age") >= 60, "pred", "score", [f for f in REQUEST_FEATURES if f != "age"], ["endpoint"])
+
+
 def request_format_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per endpoint, UTC day, field and problem: events whose request breaks the agreed format, and their share."""
     events = distinct_events(read_table(spark, sf_dir, "invocations", spread=True).select(
