@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.functions.scalar import flag_equals, flag_in, threshold
+from lathe.models.logistic import logistic
+from lathe.models.per_group import fit_per_group, score_per_group
 from lathe.models.search import Continuous, Integer, rank_trials, run_trials, sample_trials
 from lathe.models.tabular import TabularModel, assemble, fit_tabular, prepare_tabular
 from lathe.operators import evaluate
@@ -230,6 +232,28 @@ def traffic_retraining(spark: SparkSession, sf_dir: str, cut: dt.datetime = RETR
     return scored
 
 
+def segment_models(spark: SparkSession, sf_dir: str, train: Callable | None = None, predict: Callable | None = None) -> DataFrame:
+    """Test contacts scored by the model of their own segment (job and education).
+
+    Each segment has a logistic model of its own training contacts, or whatever
+    ``train`` and ``predict`` make of them.  The status and metrics of every
+    segment and all models are written, and read again for scoring.
+    """
+    made_of = {"job", "education", "not_working"}
+    if train is None:
+        train, predict = logistic(LABEL, [c for c in NUMERIC_FEATURES if c not in made_of], [c for c in STRING_FEATURES if c not in made_of])
+    contacts = prepare_contacts(read_table(spark, sf_dir, "prospects")).withColumn("segment", F.concat("job", F.lit("/"), "education"))
+    contacts = materialize(contacts)
+    path = os.path.join(workspace(spark, "segment_models"), "models")
+    fit_per_group(contacts.filter("split = 'train'"), "segment", "contact_id", train).write.parquet(path)
+    models, test = spark.read.parquet(path), contacts.filter("split = 'test'")
+    scores = score_per_group(models, test.filter("segment is not null"), "segment", "contact_id", predict)
+    # A segment without training contacts lacks both labels.
+    status = F.when(F.col("segment").isNull(), "no_segment").otherwise(F.coalesce("status", F.lit("one_class")))
+    return test.join(models.select("segment", "status"), "segment", "left").join(scores, "contact_id", "left").select(
+        "contact_id", "segment", LABEL, status.alias("status"), "score")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path).limit(1).collect()
