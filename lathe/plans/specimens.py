@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.functions.keys import unit_hash
+from lathe.models.displacement import fit_trees, score_displacement
 from lathe.models.search import Categorical, Continuous, rank_trials, run_trials, sample_trials
 from lathe.models.splines import fit_splines
 from lathe.operators import evaluate
 from lathe.operators.neighbors import knn, neighbor_means, vote
-from lathe.operators.ordered import exact_quantiles
+from lathe.operators.ordered import cumulative_sums, exact_quantiles
 from lathe.operators.prepare import fit_dummies, split_exact
 from lathe.operators.regression import fit_groups
 from lathe.session import materialize, workspace
@@ -203,3 +204,19 @@ def spline_tuning(spark: SparkSession, sf_dir: str, n_trials: int = 9, paralleli
         os.path.join(run_dir, "best_model"))
     holdout = frame.filter(F.col("split") == "other")
     return holdout.select("specimen_id", TARGET, model.predict().alias("prediction"))
+
+
+def specimen_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All specimens ranked by how far their measures stand out, small groups of equal ones included.
+
+    A missing measure takes its column's lower median.  The trees are written and
+    read again, as for specimens that come later.
+    """
+    specimens = read_table(spark, sf_dir, "specimens").select("specimen_id", *ALL_MEASURES)
+    medians = {r["name"]: r["q0"] for r in exact_quantiles(specimens.unpivot([], ALL_MEASURES, "name", "value"), ["name"], "value", [0.5]).collect()}
+    filled = specimens.fillna(medians)
+    path = os.path.join(workspace(spark, "specimen_outliers"), "trees")
+    fit_trees(filled, "specimen_id", ALL_MEASURES).write.parquet(path)
+    scored = score_displacement(spark.read.parquet(path), filled, "specimen_id", ALL_MEASURES).withColumn("_one", F.lit(1))
+    return cumulative_sums(scored, [], "score", ["_one"], descending=True, tiebreak=["specimen_id"]).select(
+        "specimen_id", "score", F.col("cum__one").cast("bigint").alias("rank"))
