@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lathe.functions.keys import unit_hash
 from lathe.operators.ordered import cumulative_sums
 from lathe.plans.vectors import principal_components, similarity_eval
-from lathe.session import workspace
+from lathe.session import materialize, workspace
 from lathe.sources.tables import read_table
 from lathe.sources.vectors import format_vector_lines
 
@@ -76,6 +76,41 @@ def shard_shuffle(spark: SparkSession, sf_dir: str, shards: int = 16, seed: int
     return placed
 
 
+def thinned_sequences(lines: DataFrame, min_count: int = MIN_COUNT, rate: float = 0.0001, longest: int = 1000, seed: int = 17) -> DataFrame:
+    """Lines as sequences of at most ``longest`` words: rare words dropped, very frequent ones thinned out.
+
+    Of a word with share ``f`` of all occurrences that remain, each occurrence is
+    kept with chance ``sqrt(rate / f) + rate / f``, decided by a hash of its line and
+    position.  Only words with ``f`` over ``rate`` lose any, and there are at most
+    ``1 / rate`` of those, so they are broadcast and no frequent word gathers in a task.
+    """
+    counts = materialize(word_counts(lines).filter(F.col("n") >= min_count))
+    total = float(counts.agg(F.sum("n")).first()[0] or 1)
+    share = F.col("n") / F.lit(total)
+    frequent = F.broadcast(counts.filter(share > rate).select("word", share.alias("f")))
+    words = lines.select("line_id", F.posexplode(tokens()).alias("at", "word")).withColumn("at", F.col("at") + 1)
+    chance = unit_hash(seed, F.concat_ws(":", "line_id", "at"))
+    thinned = words.join(frequent, "word").filter(chance < F.sqrt(F.lit(rate) / F.col("f")) + F.lit(rate) / F.col("f")).drop("f")
+    others = words.join(frequent, "word", "left_anti").join(counts.filter(share <= rate), "word", "left_semi")
+    kept = materialize(thinned.unionByName(others).withColumn("block", F.floor(F.col("at") / longest)))
+    # Places count on from block to block, so a long line is numbered by many tasks.
+    before = Window.partitionBy("line_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = kept.groupBy("line_id", "block").agg(F.count(F.lit(1)).alias("n")).select("line_id", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("line_id", "block").orderBy("at")) - 1
+    placed = kept.join(starts, ["line_id", "block"]).withColumn("sequence_no", F.floor(place / longest).cast("int"))
+    return placed.groupBy("line_id", "sequence_no").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("found")).select(
+        "line_id", "sequence_no", F.size("found").alias("n_words"), F.col("found.word").alias("words"))
+
+
+def word_training_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The corpus as sequences for training word vectors, also written as text with one sequence in each line."""
+    path = os.path.join(workspace(spark, "word_training_corpus"), "sequences")
+    thinned_sequences(read_table(spark, sf_dir, "text_lines")).write.parquet(path)
+    sequences = spark.read.parquet(path)
+    sequences.select(F.array_join("words", " ").alias("value")).write.text(f"{path}_txt")
+    return sequences
+
+
 def vocabulary(spark: SparkSession, lines: DataFrame, min_count: int) -> list[str]:
     """Words with at least ``min_count`` occurrences, most frequent first (capped list on the driver)."""
     kept = word_counts(lines).filter(F.col("n") >= min_count)
