@@ -131,8 +131,10 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
 
     Null and empty texts have none.  Spans of different kinds may overlap.
     """
-    # The rest of a row travels as one column, so no name can clash.
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "secrets"]).alias("_row"), docs[text].alias("_text"), F.xxhash64(docs[text]).alias("_key"))
+    # The rest of a row travels as one column, so no name can clash; the text travels once.
+    names = [c for c in docs.columns if c != "secrets"]
+    rest = F.struct(F.lit(0).alias("_"), *[docs[c] for c in names if c != text])
+    keyed = docs.select(rest.alias("_row"), docs[text].alias("_text"), F.xxhash64(docs[text]).alias("_key"))
     listed = candidates(keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text")), rules)
     joined = keyed.join(listed, F.col("_key") == F.col("key"), "left")
     spans = []
@@ -142,4 +144,4 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
             found = F.when(F.array_contains("_rules", number), found).otherwise(F.array().cast(FOUND))
         spans.append(as_spans(found, rule.kind, number))
     every = F.coalesce(F.array_sort(F.concat(*spans)), F.array().cast(SPANS))
-    return joined.select("_row.*", every.alias("secrets"))
+    return joined.select(*[F.col("_text").alias(c) if c == text else F.col("_row").getField(c).alias(c) for c in names], every.alias("secrets"))
