@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret replaced by its kind."""
-    rows = docs.select(F.struct("*").alias("_row"), "text")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"), "text")
     clean = secret_scan.scan(rows).select("_row", spans.redacted(F.col("text"), F.col("secrets")).alias("text"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
