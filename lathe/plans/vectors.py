@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.operators.ordered import average_ranks
+from lathe.operators.wide_neighbors import nearest_by_cosine
 from lathe.session import workspace
 from lathe.sources.codecs import encode_npy, npy_roundtrip_equal
 from lathe.sources.tables import read_table
@@ -116,6 +117,12 @@ def distinct_word_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return first_per_word(valid_vectors(spark, sf_dir)).select("word", "vector")
 
 
+def word_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten words with the most similar vectors for each word, exactly."""
+    return nearest_by_cosine(distinct_word_vectors(spark, sf_dir), "word", "vector", 10).select(
+        F.col("key").alias("word"), "rank", F.col("neighbor").alias("neighbour"), "similarity")
+
+
 def squared_distance(v: Column, center: list[float]) -> Column:
     c = F.array(*[F.lit(float(x)) for x in center])
     return F.aggregate(F.zip_with(v, c, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, d: acc + d)
