@@ -108,6 +108,11 @@ def learn(vectors: np.ndarray, parts: int = 16, near: int = 10, recall: float =
     return router
 
 
+def parts_for(rows: int, most: int = 256) -> int:
+    """Into how many parts a table of this many rows is cut: they grow with the root of its size, up to ``most``."""
+    return int(min(most, max(16, rows**0.5 / 8)))
+
+
 def unit_vectors(vector: Column) -> Column:
     """Vectors of length 1 as bytes of doubles; null for one that is null, zero or has a null or non-finite part."""
 
@@ -138,18 +143,21 @@ def best_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, quer
     return every.groupby("query_id").head(most)
 
 
-def nearest(vectors: DataFrame, wanted: Column, key: str = "vec_id", vector: str = "embedding", most: int = 5, sample: int = 4096, parts: int = 16) -> DataFrame:
+def nearest(vectors: DataFrame, wanted: Column, key: str = "vec_id", vector: str = "embedding", most: int = 5, sample: int = 4096, parts: int | None = None) -> DataFrame:
     """For each row of ``vectors`` for which ``wanted`` holds, its ``most`` nearest rows by cosine.
 
     Columns: query_id, rank (from 1), vec_id, score.  Ties go to the smaller id.
     Rows with an unusable vector, a null key or another length than most take no
     part; rows with the query's own key are not its neighbours.  The index is fitted
-    on at most ``sample`` rows and holds all rows.  Of equal vectors only the
+    on at most ``sample`` rows, or 64 for each part if that is more, and holds all
+    rows.  Without a number of ``parts``, see :func:`parts_for`.  Of equal vectors only the
     ``most + 1`` smallest ids can be in a result, so no more are compared.
     """
     units = stored(
         vectors.select(F.col(key).cast("long").alias("id"), unit_vectors(F.col(vector)).alias("unit"), F.coalesce(wanted, F.lit(False)).alias("wanted"))
         .filter("id is not null and unit is not null").distinct(), "vectors")
+    parts = parts or parts_for(units.count())
+    sample = max(sample, 64 * parts)
     drawn = [r.unit for r in units.orderBy(F.xxhash64("id"), "id", "unit").limit(sample).select("unit").collect()]
     width = max(map(len, drawn), key=[len(d) for d in drawn].count) if len({*map(len, drawn)}) > 1 else len(drawn[0]) if drawn else 8
     router = learn(np.frombuffer(b"".join(d for d in drawn if len(d) == width)).reshape(-1, width // 8), parts)

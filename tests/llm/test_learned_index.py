@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lathe.llm import jobs, learned_index
-from lathe.llm.learned_index import balanced_parts, graph, nearest
+from lathe.llm.learned_index import balanced_parts, graph, learn, nearest, parts_for
 
 
 def truth(rows, wanted, most=5):
@@ -73,6 +73,26 @@ def test_parts_are_balanced():
     assert sizes.sum() == 1000 and sizes.max() <= 1.1 * 1000 / 8 + 1
 
 
+def test_larger_tables_compare_a_smaller_share():
+    assert [parts_for(n) for n in (0, 10_000, 1_000_000, 10**9)] == [16, 16, 125, 256]
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(400, 16))
+    points = centres[rng.integers(0, 400, 8000)] + rng.normal(size=(8000, 16)) * 0.1
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    shares = []
+    for parts in (16, 125):
+        router = learn(points[:4000] if parts == 16 else points, parts)
+        shares.append(router.asked / parts)
+        # Queries that the index was not fitted on, against rows that are not in the sample either.
+        new = centres[rng.integers(0, 400, 4000)] + rng.normal(size=(4000, 16)) * 0.1
+        new /= np.linalg.norm(new, axis=1)[:, None]
+        ranked = router.ranked(new)
+        close = graph(new, 5)[:500]
+        met = (ranked[close, 0][:, :, None] == ranked[:500, None, : router.asked]).any(axis=2)
+        assert met.mean() >= 0.9
+    assert shares[1] < shares[0] / 2
+
+
 def test_odd_rows(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 0.0]), (3, None), (4, [nan, 1.0]), (5, [None, 1.0]), (None, [1.0, 1.0]), (6, []), (7, [1.0, 1.0]), (20, [-1.0, 0.0])]
