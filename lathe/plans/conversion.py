@@ -16,11 +16,14 @@ from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.functions.scalar import flag_equals, flag_in, threshold
+from lathe.models.calibration import Calibration
+from lathe.models.chain import Chain
 from lathe.models.logistic import logistic
 from lathe.models.per_group import fit_per_group, score_per_group
 from lathe.models.search import Continuous, Integer, rank_trials, run_trials, sample_trials
@@ -181,6 +184,30 @@ def batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("contact_id", "score", "pred")
 
 
+def contact_flags() -> SQLTransformer:
+    """The two derived flags as a step that can be saved in a chain."""
+    jobs = ", ".join(f"'{job}'" for job in NOT_WORKING_JOBS)
+    return SQLTransformer(statement=f"SELECT *, CAST(pdays = 999 AS INT) AS no_previous_contact, "
+                                    f"CAST(COALESCE(job IN ({jobs}), FALSE) AS INT) AS not_working FROM __THIS__")
+
+
+def calibrated_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validation and test contacts with their score and the probability that it stands for.
+
+    The calibration is learned on the validation split.  Preparation, model and
+    calibration are saved as one chain, which is loaded again to score the raw
+    contacts.
+    """
+    prospects = read_table(spark, sf_dir, "prospects")
+    model = saved_model(spark, sf_dir)
+    validation = score_split(model, prepare_contacts(prospects), "validation")
+    path = os.path.join(workspace(spark, "calibrated_scoring"), "chain")
+    Chain([contact_flags(), model, Calibration.fit(validation, LABEL)]).save(path)
+    contacts = split_weighted(distinct_contacts(prospects), "contact_id", SPLIT_WEIGHTS, SPLIT_NAMES, SPLIT_SEED)
+    return Chain.load(spark, path).score(contacts.filter("split <> 'train'")).select(
+        "contact_id", "split", (F.col("y") == "yes").cast("int").alias(LABEL), "score", "probability")
+
+
 def traffic_replay(spark: SparkSession, sf_dir: str, score: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Captured requests scored again by the saved conversion model, beside the score that was served.
 
