@@ -108,6 +108,12 @@ def f1(precision: Column, recall: Column) -> Column:
     return ratio(2 * precision * recall, precision + recall)
 
 
+def log_loss(label: str, prob: str, eps: float = 1e-15) -> Column:
+    """The log loss of each row, with probabilities clipped to [eps, 1 - eps]."""
+    p = F.least(F.greatest(F.col(prob).cast("double"), F.lit(eps)), F.lit(1 - eps))
+    return -(F.col(label) * F.ln(p) + (1 - F.col(label)) * F.ln(1 - p))
+
+
 def classification_report(
     df: DataFrame, label: str, pred: str, prob: str, by: Sequence[str] = (), eps: float = 1e-15
 ) -> DataFrame:
@@ -117,10 +123,7 @@ def classification_report(
     loss (probabilities clipped to [eps, 1 - eps]) repeat on every row.
     """
     by = list(by)
-    p = F.least(F.greatest(F.col(prob).cast("double"), F.lit(eps)), F.lit(1 - eps))
-    y = F.col(label)
-    ll = -(y * F.ln(p) + (1 - y) * F.ln(1 - p))
-    c = binary_counts(df, label, pred, by, [F.sum(ll).alias("_ll")])
+    c = binary_counts(df, label, pred, by, [F.sum(log_loss(label, prob, eps)).alias("_ll")])
     prec1, rec1 = ratio(F.col("tp"), F.col("tp") + F.col("fp")), ratio(F.col("tp"), F.col("tp") + F.col("fn"))
     prec0, rec0 = ratio(F.col("tn"), F.col("tn") + F.col("fn")), ratio(F.col("tn"), F.col("tn") + F.col("fp"))
     s1, s0 = F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")

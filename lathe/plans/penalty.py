@@ -82,8 +82,7 @@ def conversion_grid_search(spark: SparkSession, sf_dir: str, values: Mapping[str
     means = {}
     if scored is not None:
         scored, by = materialize(scored), ["trial_id", "fold"]
-        right = F.when(F.col(LABEL) == 1, F.col("score")).otherwise(1 - F.col("score"))
-        losses = scored.groupBy(*by).agg(F.avg(-F.log(F.greatest(right, F.lit(1e-15)))).alias("log_loss"))
+        losses = scored.groupBy(*by).agg(F.avg(evaluate.log_loss(LABEL, "score")).alias("log_loss"))
         path = os.path.join(run, "folds")
         evaluate.auc(scored, LABEL, "score", by).join(losses, by).select(*by, "auc", "log_loss").write.parquet(path)
         # One row for each grid point.

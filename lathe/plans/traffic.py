@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.functions.scalar import threshold
 from lathe.operators import bias, evaluate
 from lathe.operators.calibrate import rising_rates
+from lathe.operators.compare import against_main
 from lathe.operators.flip import flip_test as flips
 from lathe.operators.labels import final_labels, first_labels
 from lathe.operators.ordered import exact_quantiles
+from lathe.operators.slices import weak_slices as worst_slices
 from lathe.session import materialize, workspace
-from lathe.sources.capture import REQUEST_FEATURES, decode_capture, decode_requests, format_problems, good_events, response_score
+from lathe.sources.capture import FEATURE_TYPES, REQUEST_FEATURES, decode_capture, decode_requests, format_problems, good_events, response_score
 from lathe.sources.codecs import read_jsonl, write_jsonl
 from lathe.sources.tables import read_table
 
@@ -100,6 +102,31 @@ def flip_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flips(scored, F.col("age") >= 60, "pred", "score", [f for f in REQUEST_FEATURES if f != "age"], ["endpoint"])
 
 
+def variant_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per endpoint and challenger variant: errors, latency and accuracy against the main variant, with standard errors by caller."""
+    keys = ["endpoint", "variant", "caller_id"]
+
+    def totals(rows: DataFrame, **metrics: Column) -> DataFrame:
+        """Number and sum of each metric's values for every caller."""
+        sums = [F.struct(F.lit(m).alias("metric"), F.count(x).alias("n"), F.sum(x.cast("double")).alias("total")) for m, x in metrics.items()]
+        return rows.groupBy(*keys).agg(F.array(*sums).alias("_m")).select(*keys, F.inline("_m")).filter("n > 0")
+
+    events = distinct_events(read_table(spark, sf_dir, "invocations").select("event_id", *keys, "status_code", "latency_ms"))
+    served = totals(events, error=(F.col("status_code") != 200).cast("int"), latency_ms=F.col("latency_ms"))
+    right = totals(_scored(spark, sf_dir, ["variant", "caller_id"]), correct=(F.col("pred") == F.col("label")).cast("int"))
+    every = materialize(served.unionByName(right))
+    sizes = every.filter("metric = 'error'").groupBy("endpoint", "variant").agg(F.sum("n").alias("n"))
+    main = sizes.groupBy("endpoint").agg(F.min_by("variant", F.struct(-F.col("n"), "variant")).alias("variant"))
+    return against_main(every, main, "endpoint", "variant", "caller_id")
+
+
+def weak_slices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per endpoint: the ten groups of requests whose predictions are worst compared with all others."""
+    scored = decode_requests(_scored(spark, sf_dir, ["request_body", "content_type"])).filter("bad_reason is null")
+    features = [f for f in REQUEST_FEATURES if FEATURE_TYPES[f] == "string"]
+    return worst_slices(scored.withColumn("loss", evaluate.log_loss("label", "score")), "endpoint", features, "loss")
+
+
 def request_format_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per endpoint, UTC day, field and problem: events whose request breaks the agreed format, and their share."""
     events = distinct_events(read_table(spark, sf_dir, "invocations", spread=True).select(
