@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lathe.functions.params import config_key, typed_params
 from lathe.functions.patterns import extract_metrics
+from lathe.operators.stopping import replay_median_stopping
 from lathe.session import workspace
 from lathe.sources.tables import read_table
 
@@ -136,3 +137,15 @@ def experiment_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         "training_job_name", "tuning_job_name", "metric", "n", "min", "max", "mean",
         F.when(F.col("n") > 1, F.col("sd")).alias("sd"), "last", "eta", "max_depth", "thresh",
     )
+
+
+def early_stopping_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each boosted-tree trial: the round at which the median rule would have stopped it, and the rounds saved."""
+    trials = read_table(spark, sf_dir, "tuning_trials").filter("objective_name = 'validation:auc'").select(
+        F.col("tuning_job_name").alias("run"), F.col("training_job_name").alias("trial"), F.col("start_ts").alias("start"))
+    lines = read_table(spark, sf_dir, "job_logs").select(
+        F.col("job_name").alias("trial"), "ts", "message", F.regexp_extract("message", r"^\[([0-9]+)\]", 1).try_cast("bigint").alias("round"))
+    found = extract_metrics(lines.filter("round is not null"), "message", [m for m in LOG_METRICS if m[0] == "validation-auc"])
+    values = found.groupBy("trial", "round").agg(F.max_by("value", F.struct("ts", "value")).alias("value"))
+    return replay_median_stopping(trials.join(values, "trial")).select(
+        F.col("run").alias("tuning_job_name"), F.col("trial").alias("training_job_name"), "n_rounds", "stop_round", "n_saved", "best_value", "is_run_best")
