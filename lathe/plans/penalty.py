@@ -50,7 +50,7 @@ def prepare(train: DataFrame) -> tuple[SQLTransformer, TabularModel]:
 
 def learner(trial: Mapping) -> LogisticRegression:
     return LogisticRegression(labelCol=LABEL, regParam=trial["penalty"], elasticNetParam=trial["l1_share"], standardization=False,
-                              maxIter=200, tol=1e-6)
+                              maxIter=500, tol=1e-8)
 
 
 def conversion_grid_search(spark: SparkSession, sf_dir: str, values: Mapping[str, Sequence[float]] = PENALTIES, folds: int = 3,
