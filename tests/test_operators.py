@@ -297,3 +297,21 @@ def test_neighbor_means_count_every_tie(spark):
         tied = [v for far, v in d if far <= d[4][0]]
         assert got[q] == pytest.approx(sum(tied) / len(tied))
     assert neighbor_means(tdf.limit(0), qdf, ["a", "b"], "v", 5).count() == 0
+
+
+def test_neighbours_across_regions_equal_all_pairs(spark, monkeypatch):
+    from lathe.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "REGION_ROWS", 40)
+    rng = random.Random(8)
+    # Clusters of very different density, copies, and queries far from all points.
+    point = lambda: tuple(round(rng.gauss(c, w), 1) for c, w in [rng.choice([(0, 0.3), (5, 4), (400, 1)])] * 3)
+    train = [(i, *point()) for i in range(900)] + [(i, 1.0, 1.0, 1.0) for i in range(900, 960)]
+    asked = [(i, *point()) for i in range(150)] + [(150, -900.0, 3.0, 70.0), (151, 1.0, 1.0, 1.0), (152, 1.0, 1.0, 1.0)]
+    schema = "id long, a double, b double, c double"
+    found = {}
+    plan = knn(spark.createDataFrame(train, schema), spark.createDataFrame(asked, schema), "id", ["a", "b", "c"], 5)
+    for r in plan.orderBy("query_key", "rank").collect():
+        found.setdefault(r.query_key, []).append(r.neighbor_key)
+    apart = lambda q, t: math.sqrt(sum((x - y) * (x - y) for x, y in zip(q[1:], t[1:])))
+    assert found == {q[0]: [i for _, i in sorted((apart(q, t), t[0]) for t in train)[:5]] for q in asked}
