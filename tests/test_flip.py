@@ -7,7 +7,7 @@ from operator import ne
 import pytest
 from pyspark.sql import functions as F
 
-from lathe.operators.flip import flip_test
+from lathe.operators.flip import flip_test, left_out
 from lathe.plans import traffic
 from lathe.plans.capture import decoded_good_events
 from lathe.sources.capture import REQUEST_FEATURES
@@ -58,6 +58,14 @@ def test_counts_by_keys_and_comparisons_agree_with_all_pairs(spark, compared):
     check(flip_test(table, F.col("member"), "pred", "score", features, ["group"], compared=compared).collect(), all_pairs(rows, features))
 
 
+def test_plans_do_not_grow_with_the_number_of_choices(spark):
+    features = [f"f{i}" for i in range(13)]
+    rows = spark.range(5).select("id", *[F.col("id").cast("string").alias(f) for f in features])
+    sizes = [len(left_out(rows, ["id"], features, [], radius).select("key")._jdf.queryExecution().analyzed().toString()) for radius in (1, 6)]
+    assert left_out(rows, ["id"], features, [], 6).count() == 5 * 1716
+    assert sizes[1] < 20 * sizes[0]
+
+
 @pytest.mark.parametrize("table", ["small_dir", "odd_dir"])
 def test_requests(spark, table, request):
     folder = request.getfixturevalue(table)
