@@ -6,14 +6,13 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.functions.keys import col, quote, unit_hash
 from lathe.models.chain import Chain
+from lathe.models.elastic_net import as_model, fit_penalties, score_penalties
 from lathe.models.search import cross_fit, grid
 from lathe.models.tabular import TabularModel, assemble, prepare_tabular
 from lathe.operators import evaluate
@@ -48,9 +47,8 @@ def prepare(train: DataFrame) -> tuple[SQLTransformer, TabularModel]:
     return scaling, prepare_tabular(scaling.transform(train), LABEL, NUMERIC_FEATURES, STRING_FEATURES)
 
 
-def learner(trial: Mapping) -> LogisticRegression:
-    return LogisticRegression(labelCol=LABEL, regParam=trial["penalty"], elasticNetParam=trial["l1_share"], standardization=False,
-                              maxIter=500, tol=1e-8)
+def setting(trial: Mapping) -> tuple[float, float]:
+    return trial["penalty"], trial["l1_share"]
 
 
 def conversion_grid_search(spark: SparkSession, sf_dir: str, values: Mapping[str, Sequence[float]] = PENALTIES, folds: int = 3,
@@ -67,15 +65,12 @@ def conversion_grid_search(spark: SparkSession, sf_dir: str, values: Mapping[str
     seen = {(r["fold"], r[LABEL]) for r in contacts.select("fold", LABEL).distinct().collect()}
     both = lambda pairs: {label for _, label in pairs} == {0, 1}
     used = [f for f in range(folds) if both(p for p in seen if p[0] == f) and both(p for p in seen if p[0] != f)]
-    frames = {}
-    for fold in used:
-        train = contacts.filter(F.col("fold") != fold)
-        scaling, model = prepare(train)
-        frames[fold] = [assemble(model, scaling.transform(rows)).persist() for rows in (train, contacts.filter(F.col("fold") == fold))]
 
-    def fit(trial: dict, fold: int) -> DataFrame:
-        train, held_out = frames[fold]
-        return learner(trial).fit(train).transform(held_out).select(LABEL, vector_to_array("probability")[1].alias("score"))
+    def fit(trials: Sequence[Mapping], fold: int) -> DataFrame:
+        train, held_out = contacts.filter(F.col("fold") != fold), contacts.filter(F.col("fold") == fold)
+        scaling, model = prepare(train)
+        weights = fit_penalties(assemble(model, scaling.transform(train)), LABEL, [setting(t) for t in trials])
+        return score_penalties(weights, assemble(model, scaling.transform(held_out)), LABEL)
 
     run, trials = workspace(spark, "conversion_grid_search"), grid(values)
     scored = cross_fit(trials, used, fit, parallelism)
@@ -88,14 +83,12 @@ def conversion_grid_search(spark: SparkSession, sf_dir: str, values: Mapping[str
         # One row for each grid point.
         for r in spark.read.parquet(path).orderBy(*by).groupBy("trial_id").agg(F.avg("auc"), F.avg("log_loss")).collect():
             means[r[0]] = (r[1], r[2])
-    for pair in frames.values():
-        for frame in pair:
-            frame.unpersist()
     best = max((t for t in trials if t["trial_id"] in means), default=None,
                key=lambda t: (round(means[t["trial_id"]][0], 12), t["penalty"], t["l1_share"]))
     if best:
         scaling, model = prepare(contacts)
-        final = learner(best).fit(assemble(model, scaling.transform(contacts)))
+        weights = fit_penalties(assemble(model, scaling.transform(contacts)), LABEL, [setting(best)])
+        final = as_model(spark, weights[0], LABEL, setting(best))
         model.pipeline = PipelineModel(stages=[*model.pipeline.stages, final])
         Chain([contact_flags(), scaling, model]).save(os.path.join(run, "best_model"))
     rows = [(t["penalty"], t["l1_share"], *means.get(t["trial_id"], (None, None)), t is best) for t in trials]
